@@ -1,0 +1,56 @@
+"""Model scoring of comments, and language detection."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quill.functions import hashing
+from quill.operators import cache, language, score
+from quill.operators.clean import cleaned_source_comments
+from quill.session import scratch_path
+from quill.sources.tables import read_table
+
+
+def _kept(spark: SparkSession, root: str) -> DataFrame:
+    return cleaned_source_comments(read_table(spark, root, "comments"))
+
+
+def score_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Every non-blank comment scored for sentiment, toxicity and embedding
+    under model version v1.0.0, with one processing time for the run."""
+    return score.predict(_kept(spark, root).select("comment_id", "text"))
+
+
+def selective_embed(spark: SparkSession, root: str, fraction: float = 0.1) -> DataFrame:
+    """Cheap scores for every comment; the embedding only for heavy comments
+    and a stable ``fraction`` sample by id hash."""
+    kept = _kept(spark, root)
+    selected = (F.col("task_type") == "heavy") | (hashing.unit_bucket("comment_id") < fraction)
+    rows = kept.select("comment_id", "task_type", "text", selected.alias("selected"))
+    return score.with_scores(rows, "text", embed=F.col("selected")).select(
+        "comment_id", "task_type", "selected", "sentiment", "toxicity", "embedding")
+
+
+def score_with_cache(spark: SparkSession, root: str, cache_path: str | None = None) -> DataFrame:
+    """Scores comments through a per-text result cache (written under the
+    shared checkpoint folder unless ``cache_path`` is given)."""
+    path = cache_path or scratch_path(spark, "score-cache")
+    return cache.score_with_cache(_kept(spark, root), path)
+
+
+def apply_models(spark: SparkSession, root: str, models=("toxicity", "embedding")) -> DataFrame:
+    """Runs only the chosen model families over the non-blank comments."""
+    return score.apply_models(_kept(spark, root).select("comment_id", "text"), models)
+
+
+def detect_language(spark: SparkSession, root: str) -> DataFrame:
+    """Fills unknown comment languages from stop-word hits."""
+    return language.fill_languages(read_table(spark, root, "comments"),
+                                   read_table(spark, root, "language_profiles"))
+
+
+def language_detection_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of the stop-word detector on documents of known language."""
+    return language.detection_accuracy(read_table(spark, root, "documents"),
+                                       read_table(spark, root, "language_profiles"))
