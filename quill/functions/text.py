@@ -50,13 +50,6 @@ def event_language(language) -> Column:
     return F.when(lang.isNull() | (lang == ""), F.lit("und")).otherwise(lang)
 
 
-def report_language(language) -> Column:
-    """Language for reports and the lake: trimmed of white space, lower-cased,
-    null or empty as 'und'."""
-    lang = F.lower(F.trim(F.regexp_replace(_col(language), WHITESPACE, " ")))
-    return F.when(lang.isNull() | (lang == ""), F.lit("und")).otherwise(lang)
-
-
 def tokens(text) -> Column:
     """Distinct non-empty pieces of the lower-cased text split on Unicode
     white space.  Punctuation stays attached, so 'great!' is its own token."""
@@ -69,3 +62,10 @@ def task_type(text, light_below: int = LIGHT_BELOW, heavy_from: int = HEAVY_FROM
     return (F.when(n < light_below, F.lit("light"))
             .when(n < heavy_from, F.lit("standard"))
             .otherwise(F.lit("heavy")))
+
+
+def report_language_trimmed(language) -> Column:
+    """Language trimmed of white space at both ends and lower-cased, 'und'
+    when null or empty (regions such as 'en-us' stay distinct)."""
+    lang = F.lower(F.regexp_replace(_col(language), r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", ""))
+    return F.when(lang.isNull() | (lang == ""), F.lit("und")).otherwise(lang)

@@ -47,11 +47,10 @@ def language_route_cube(comments: DataFrame) -> DataFrame:
 def daily_language_volume(comments: DataFrame) -> DataFrame:
     """Per UTC day and language (trimmed, lower-cased, 'und' when null or
     empty): comments, distinct users and comments whose cleaned text is empty."""
-    lang = F.lower(F.regexp_replace("language", r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", ""))
     cleaned = T.clean_text("text")
     rows = comments.select(
         F.to_date("created_at").alias("day"),
-        F.when(lang.isNull() | (lang == ""), F.lit("und")).otherwise(lang).alias("language"),
+        T.report_language_trimmed("language").alias("language"),
         "user_id",
         (cleaned.isNull() | (F.length(cleaned) == 0)).alias("blank"),
     )
