@@ -85,3 +85,44 @@ def extraction_audit(spark: SparkSession, root: str) -> DataFrame:
         "comment_id", F.lit(None).cast("timestamp").alias("created_at"), "messages",
         F.lit("orphan").alias("status"))
     return flagged.unionByName(orphans)
+
+
+# Publish-time range and model version of the replay job.
+REPLAY_START = "2026-02-20 00:00:00"
+REPLAY_END = "2026-02-21 00:00:00"
+REPLAY_VERSION = "v1.0.1"
+
+
+def replay_range(spark: SparkSession, root: str, start: str = REPLAY_START, end: str = REPLAY_END,
+                 model_version: str = REPLAY_VERSION, store_path: str | None = None) -> DataFrame:
+    """Re-cleans and re-scores the raw messages published in [start, end)
+    under ``model_version``: one result per comment, from its latest message
+    (by publish time, partition, offset).  The range is a bounded batch read
+    (the filter reaches the scan).  Results are upserted on (comment_id,
+    model_version) into a results store, leaving other versions untouched;
+    a rerun changes nothing."""
+    from quill.operators import results as R
+    from quill.operators.score import predict
+    from quill.session import scratch_path
+    from quill.streaming.pipelines import clean_and_route
+
+    raw = _raw(spark, root).filter(
+        (F.col("timestamp") >= F.lit(start).cast("timestamp")) & (F.col("timestamp") < F.lit(end).cast("timestamp")))
+    _, _, tasks = clean_and_route(raw, keep=["timestamp", "partition", "offset"])
+    latest = tasks.groupBy("comment_id").agg(
+        F.max_by("text", F.struct("timestamp", "partition", "offset")).alias("text"))
+    scored = predict(latest, model_version)
+    path = store_path or scratch_path(spark, "results-store")
+    store = R.upsert_results(scored)
+    if _exists(spark, path):
+        existing = spark.read.parquet(path)
+        store = R.upsert_results(scored, existing)
+        path = path.rstrip("/") + "-next"
+    store.write.parquet(path)
+    return spark.read.parquet(path).filter(F.col("model_version") == model_version).select(
+        "comment_id", "sentiment", "toxicity", "embedding", "model_version")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)

@@ -24,6 +24,12 @@ def build_session(master: str = "local[*]", app: str = "quill",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """A session for local runs and tests.  On a cluster, use the cluster's
     session and set DEFAULT_CONF there."""
+    if master.startswith("local"):
+        # Local Python workers import this package from the same place.
+        here = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+        if here not in paths:
+            os.environ["PYTHONPATH"] = os.pathsep.join([here, *paths])
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
