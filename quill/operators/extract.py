@@ -155,11 +155,12 @@ def incremental_extract(comments: DataFrame, saves: DataFrame, topic_path: str,
     spark = comments.sparkSession
     cursor = latest_cursor(saves, job)
     paged = keyset_pages(comments, page_size, cursor)
-    start_tag = f"{cursor[0]}-{cursor[1]}"
-    out = os.path.join(topic_path, f"from={start_tag}")
-    publishable(paged, keep=("page",)).write.mode("overwrite").partitionBy("page").parquet(out)
-    published = spark.read.parquet(out)
+    messages = publishable(paged, keep=("page",))
     cursor_after, n = advance_cursor(paged, cursor)
-    if n:
-        save_cursor(spark, store_path, job, replica, cursor_after)
-    return decode_published(published, keep=("page",))
+    if not n:
+        # Nothing newer: publish nothing and leave the cursor unchanged.
+        return decode_published(messages.limit(0), keep=("page",))
+    out = os.path.join(topic_path, f"from={cursor[0]}-{cursor[1]}")
+    messages.write.mode("overwrite").partitionBy("page").parquet(out)
+    save_cursor(spark, store_path, job, replica, cursor_after)
+    return decode_published(spark.read.parquet(out), keep=("page",))
