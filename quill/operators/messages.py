@@ -152,14 +152,24 @@ def trace_ids(messages: DataFrame) -> DataFrame:
         .withColumn("derived", ~has)
 
 
+def trace_header(trace_id="trace_id") -> Column:
+    """Message headers carrying one ``trace_id`` header (null id, no header)."""
+    t = F.col(trace_id) if isinstance(trace_id, str) else trace_id
+    return F.when(t.isNotNull(), F.array(F.struct(
+        F.lit("trace_id").alias("key"), t.cast("binary").alias("value")))
+    ).cast("array<struct<key:string,value:binary>>")
+
+
 def encode_messages(df: DataFrame, key: str = "comment_id", fields=None,
-                    timestamps=()) -> DataFrame:
+                    timestamps=(), trace_id: str | None = None) -> DataFrame:
     """Keyed messages: ``key`` is the decimal text of the key column and
     ``value`` the row as JSON (null fields left out).  Timestamp columns in
-    ``timestamps`` are written as full-precision ISO text."""
+    ``timestamps`` are written as full-precision ISO text.  With
+    ``trace_id`` the column is written as the message's trace header."""
     fields = list(fields or df.columns)
     cols = [events.iso_instant(c).alias(c) if c in timestamps else F.col(c) for c in fields]
-    return df.select(
-        F.col(key).cast("string").cast("binary").alias("key"),
-        F.to_json(F.struct(*cols)).cast("binary").alias("value"),
-    )
+    out = [F.col(key).cast("string").cast("binary").alias("key"),
+           F.to_json(F.struct(*cols)).cast("binary").alias("value")]
+    if trace_id:
+        out.append(trace_header(trace_id).alias("headers"))
+    return df.select(*out)

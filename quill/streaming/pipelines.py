@@ -55,16 +55,15 @@ def clean_and_route_stream(raw: DataFrame, sink_root: str, checkpoint: str,
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            dead, cleaned, tasks = clean_and_route(batch, compat)
+            traced = M.trace_ids(batch)
+            dead, cleaned, tasks = clean_and_route(traced, compat, keep=["trace_id"])
             dead_msgs = dead.select("key", "value", "headers", "partition", "offset",
-                                    F.col("timestamp").alias("published_at"), "reason")
+                                    F.col("timestamp").alias("published_at"), "trace_id", "reason")
             dead_msgs.write.mode("overwrite").parquet(
                 os.path.join(sink_root, "dead", f"batch_id={batch_id}"))
-            write_batch(M.encode_messages(cleaned, fields=CLEANED_FIELDS)
-                        .withColumn("headers", F.lit(None).cast("array<struct<key:string,value:binary>>")),
+            write_batch(M.encode_messages(cleaned, fields=CLEANED_FIELDS, trace_id="trace_id"),
                         os.path.join(sink_root, "cleaned"), batch_id)
-            write_batch(M.encode_messages(tasks, fields=TASK_FIELDS)
-                        .withColumn("headers", F.lit(None).cast("array<struct<key:string,value:binary>>")),
+            write_batch(M.encode_messages(tasks, fields=TASK_FIELDS, trace_id="trace_id"),
                         os.path.join(sink_root, "tasks"), batch_id)
         finally:
             batch.unpersist()
@@ -79,9 +78,11 @@ CLEANED_SCHEMA = StructType([StructField("comment_id", LongType()), StructField(
 
 
 def decode_tasks(messages: DataFrame) -> DataFrame:
-    """Inference items (comment_id, text) from task messages."""
+    """Inference items (comment_id, text) from task messages, with the
+    message's trace id when it has one."""
     parsed = F.from_json(F.col("value").cast("string"), TASK_SCHEMA)
-    return messages.select(parsed.alias("t")).select("t.*")
+    trace = M.header("headers", "trace_id") if "headers" in messages.columns else F.lit(None).cast("string")
+    return messages.select(parsed.alias("t"), trace.alias("trace_id")).select("t.*", "trace_id")
 
 
 def score_stream(tasks: DataFrame, sink_root: str, checkpoint: str,
@@ -98,8 +99,9 @@ def score_stream(tasks: DataFrame, sink_root: str, checkpoint: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         now = dt.datetime.now(dt.timezone.utc)
-        results = predict(decode_tasks(batch), model_version, processed_at=now)
-        write_batch(M.encode_messages(results, fields=RESULT_FIELDS, timestamps=("processed_at",)),
+        results = predict(decode_tasks(batch), model_version, processed_at=now, keep=("trace_id",))
+        write_batch(M.encode_messages(results, fields=RESULT_FIELDS, timestamps=("processed_at",),
+                                      trace_id="trace_id"),
                     os.path.join(sink_root, "results"), batch_id)
 
     return run_query(tasks.writeStream.foreachBatch(process), checkpoint, available_now)

@@ -84,3 +84,19 @@ def test_approx_latency_percentile_ranks(spark, sf001):
         for q, v in ((0.5, row.p50_ms), (0.95, row.p95_ms), (0.99, row.p99_ms)):
             ranks = np.where(vals == v)[0] + 1
             assert len(ranks) and np.min(np.abs(ranks - q * n)) <= max(1, 0.01 * n)
+
+
+def test_trace_ids_reach_results(spark, sf001, tmp_path):
+    from quill.operators.messages import header
+    from quill.streaming.topics import stream_topic
+    topics, ckpt = str(tmp_path / "topics"), str(tmp_path / "ckpt")
+    P.clean_and_route_stream(stream_table(spark, sf001, "raw_messages"), topics, ckpt).awaitTermination()
+    tasks = spark.read.parquet(os.path.join(topics, "tasks"))
+    assert tasks.filter(header("headers", "trace_id").isNull()).count() == 0
+    out = str(tmp_path / "scored")
+    P.score_stream(stream_topic(spark, os.path.join(topics, "tasks")), out, str(tmp_path / "ck2")).awaitTermination()
+    results = spark.read.parquet(os.path.join(out, "results"))
+    assert results.count() == tasks.count()
+    assert results.filter(header("headers", "trace_id").isNull()).count() == 0
+    traced = set(r[0] for r in tasks.select(header("headers", "trace_id")).collect())
+    assert set(r[0] for r in results.select(header("headers", "trace_id")).collect()) == traced
