@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quill.functions import events
 from quill.functions import text as T
+from quill.operators.ordered import exact_percentiles
 
 APPEND_OPS = ("c", "r", "u")
 SNAPSHOT_COLUMNS = ("id", "user_id", "text", "created_at", "language", "metadata", "lsn", "op")
@@ -103,13 +104,14 @@ def op_counts(feed: DataFrame) -> DataFrame:
 
 def replication_lag(feed: DataFrame) -> DataFrame:
     """Per commit day: changes and exact p50, p95 and maximum of the delay
-    from commit to first arrival, in seconds."""
+    from commit to first arrival, in seconds.  Percentiles come from a
+    distributed ranking, so a busy day is not gathered in one task."""
     first = feed.groupBy(F.col("source.lsn").alias("lsn")).agg(
         F.min("ts_ms").alias("first_ms"), F.min("source.ts_ms").alias("commit_ms"))
     lag = first.select(
         F.to_date(F.timestamp_millis("commit_ms")).alias("day"),
         ((F.col("first_ms") - F.col("commit_ms")) / F.lit(1000.0)).alias("lag_s"))
-    q = F.percentile("lag_s", F.array(F.lit(0.5), F.lit(0.95)))
-    return lag.groupBy("day").agg(F.count(F.lit(1)).alias("changes"), q.alias("q"),
-                                  F.max("lag_s").alias("max_s")) \
-        .select("day", "changes", F.col("q")[0].alias("p50_s"), F.col("q")[1].alias("p95_s"), "max_s")
+    q = exact_percentiles(lag, ["day"], "lag_s", [0.5, 0.95])
+    top = lag.groupBy("day").agg(F.max("lag_s").alias("max_s"))
+    return q.join(top, "day").select("day", F.col("n").alias("changes"), F.col("p0").alias("p50_s"),
+                                     F.col("p1").alias("p95_s"), "max_s")
