@@ -94,15 +94,20 @@ def score_stream(tasks: DataFrame, sink_root: str, checkpoint: str,
     the embedding runs in Arrow batches of ``batch_size`` tasks, which never
     changes a score.  Offsets are committed by the checkpoint only after the
     batch's results are written, and a failed write fails the batch."""
-    spark = tasks.sparkSession
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_size))
+    arrow_batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        now = dt.datetime.now(dt.timezone.utc)
-        results = predict(decode_tasks(batch), model_version, processed_at=now, keep=("trace_id",))
-        write_batch(M.encode_messages(results, fields=RESULT_FIELDS, timestamps=("processed_at",),
-                                      trace_id="trace_id"),
-                    os.path.join(sink_root, "results"), batch_id)
+        conf = batch.sparkSession.conf
+        previous = conf.get(arrow_batch)
+        conf.set(arrow_batch, str(batch_size))
+        try:
+            now = dt.datetime.now(dt.timezone.utc)
+            results = predict(decode_tasks(batch), model_version, processed_at=now, keep=("trace_id",))
+            write_batch(M.encode_messages(results, fields=RESULT_FIELDS, timestamps=("processed_at",),
+                                          trace_id="trace_id"),
+                        os.path.join(sink_root, "results"), batch_id)
+        finally:
+            conf.set(arrow_batch, previous)
 
     return run_query(tasks.writeStream.foreachBatch(process), checkpoint, available_now)
 
