@@ -122,3 +122,11 @@ def test_apply_models_runs_only_chosen(spark, sf001):
     assert out["sentiment"].isna().all() and out["toxicity"].notna().all()
     assert out["embedding"].notna().all()
     assert list(out.columns) == ["comment_id", "sentiment", "toxicity", "embedding"]
+
+
+def test_l2_normalize_matches_numpy(spark):
+    rows = [([3.0, 4.0],), ([0.0, 0.0, 0.0],), ([1.0] * 64,)]
+    df = spark.createDataFrame(rows, "v array<float>")
+    for (src,), (got,) in zip(rows, df.select(E.l2_normalize("v")).collect()):
+        x = np.asarray(src)
+        assert np.allclose(got, x / (np.linalg.norm(x) + 1e-6), atol=1e-6)
