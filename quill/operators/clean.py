@@ -23,6 +23,15 @@ def to_comment_events(comments: DataFrame) -> DataFrame:
     )
 
 
+def drop_blank_text(df: DataFrame, text: str = "text", compat: bool = False) -> DataFrame:
+    """Drops rows whose text is null or empty once white space is removed.
+    With ``compat`` only U+0020 counts as white space, so text made of tabs
+    and newlines is kept, as the first cleaner did."""
+    if compat:
+        return df.filter(~T.is_blank_compat(text))
+    return df.filter(F.length(T.clean_text(text)) > 0)
+
+
 def clean_comments(df: DataFrame, compat: bool = False, keep=()) -> DataFrame:
     """Validated events to cleaned, routed comments.
 

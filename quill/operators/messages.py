@@ -109,11 +109,12 @@ def split_dead_letters(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return v.filter(F.col("reason").isNull()), v.filter(F.col("reason").isNotNull()).drop("payload")
 
 
-def decode_events(valid: DataFrame, newest: bool = False, keep=()) -> DataFrame:
+def decode_events(valid: DataFrame, newest: bool = False, keep=(), keep_metadata: bool = False) -> DataFrame:
     """Typed event columns from validated messages: comment_id, user_id,
     text (a number reads as its digits), language, created_at (text as
     sent).  With ``newest`` the version-2 fields parent_id and platform are
-    added; version-1 rows get nulls."""
+    added; version-1 rows get nulls.  With ``keep_metadata`` the free-form
+    metadata object is kept as JSON text (it is dropped by default)."""
     p = F.col("payload")
     cols = [
         F.try_variant_get(p, "$.comment_id", "bigint").alias("comment_id"),
@@ -122,6 +123,8 @@ def decode_events(valid: DataFrame, newest: bool = False, keep=()) -> DataFrame:
         _as_string(_field(p, "language")).alias("language"),
         _as_string(_field(p, "created_at")).alias("created_at"),
     ]
+    if keep_metadata:
+        cols.append(F.to_json(_field(p, "metadata")).alias("metadata"))
     if newest:
         v2 = F.col("schema_version") == "2"
         pid = _field(p, "parent_id")

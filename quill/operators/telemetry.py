@@ -15,8 +15,17 @@ def batches(telemetry: DataFrame) -> DataFrame:
     return telemetry.dropDuplicates(["batch_id"])
 
 
-def window_start(width: str = "5 minutes") -> Column:
-    return F.window("ts", width).start
+def _by_window(df: DataFrame, width: str, *keys, slide: str | None = None):
+    """Groups by a tumbling (or sliding) window of ``ts`` and ``keys``.  The
+    window itself is the grouping key, so on a stream the watermark on ``ts``
+    closes it; its start is projected afterwards."""
+    w = F.window("ts", width, slide) if slide else F.window("ts", width)
+    return df.groupBy(w.alias("w"), *keys)
+
+
+def _start(agg: DataFrame, name: str = "window_start") -> DataFrame:
+    cols = [c for c in agg.columns if c != "w"]
+    return agg.select(F.col("w.start").alias(name), *cols)
 
 
 def _model() -> Column:
@@ -27,10 +36,10 @@ def throughput(telemetry: DataFrame, width: str = "5 minutes", seconds: int = 30
     """Per window, stage and model: batches, records, mean batch size and
     records per second."""
     b = batches(telemetry)
-    return b.groupBy(window_start(width).alias("window_start"), "stage", _model().alias("model")).agg(
+    agg = _by_window(b, width, "stage", _model().alias("model")).agg(
         F.count(F.lit(1)).alias("batches"),
-        F.sum(F.coalesce(F.col("records"), F.lit(0))).alias("records"),
-    ).withColumn("mean_batch", F.col("records") / F.col("batches")) \
+        F.sum(F.coalesce(F.col("records"), F.lit(0))).alias("records"))
+    return _start(agg).withColumn("mean_batch", F.col("records") / F.col("batches")) \
         .withColumn("records_per_s", F.col("records") / F.lit(float(seconds)))
 
 
@@ -40,8 +49,8 @@ def ingestion_lag(telemetry: DataFrame, width: str = "5 minutes") -> DataFrame:
     b = batches(telemetry)
     lag = (F.unix_micros("ts") - F.unix_micros("max_event_time")) / F.lit(1e6)
     latest = F.when(F.col("backlog").isNotNull(), F.struct("ts", "batch_id"))
-    return b.groupBy(window_start(width).alias("window_start"), "stage").agg(
-        F.max(lag).alias("max_lag_s"), F.max_by("backlog", latest).alias("last_backlog"))
+    return _start(_by_window(b, width, "stage").agg(
+        F.max(lag).alias("max_lag_s"), F.max_by("backlog", latest).alias("last_backlog")))
 
 
 def latency_percentiles(telemetry: DataFrame, width: str = "5 minutes") -> DataFrame:
@@ -49,10 +58,10 @@ def latency_percentiles(telemetry: DataFrame, width: str = "5 minutes") -> DataF
     (linear interpolation) and maximum."""
     b = batches(telemetry).filter(F.col("latency_ms").isNotNull())
     q = F.percentile("latency_ms", F.array(F.lit(0.5), F.lit(0.95)))
-    return b.groupBy(window_start(width).alias("window_start"), "stage").agg(
-        F.count(F.lit(1)).alias("batches"), q.alias("q"), F.max("latency_ms").alias("max_ms"),
-    ).select("window_start", "stage", "batches", F.col("q")[0].alias("p50_ms"),
-             F.col("q")[1].alias("p95_ms"), "max_ms")
+    agg = _start(_by_window(b, width, "stage").agg(
+        F.count(F.lit(1)).alias("batches"), q.alias("q"), F.max("latency_ms").alias("max_ms")))
+    return agg.select("window_start", "stage", "batches", F.col("q")[0].alias("p50_ms"),
+                      F.col("q")[1].alias("p95_ms"), "max_ms")
 
 
 def approx_latency_percentiles(telemetry: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -71,13 +80,13 @@ def reliability(telemetry: DataFrame, width: str = "5 minutes") -> DataFrame:
     """Per window and stage: batches, records, errors, retries, dead letters,
     failed batches and the error rate (null when no records)."""
     b = batches(telemetry)
-    return b.groupBy(window_start(width).alias("window_start"), "stage").agg(
+    agg = _start(_by_window(b, width, "stage").agg(
         F.count(F.lit(1)).alias("batches"),
         F.sum(F.coalesce(F.col("records"), F.lit(0))).alias("records"),
         F.sum("errors").alias("errors"), F.sum("retries").alias("retries"),
         F.sum("dead_letters").alias("dead_letters"),
-        F.count_if(F.col("failed")).alias("failed_batches"),
-    ).withColumn("error_rate", F.try_divide(F.col("errors").cast("double"),
+        F.count_if(F.col("failed")).alias("failed_batches")))
+    return agg.withColumn("error_rate", F.try_divide(F.col("errors").cast("double"),
                                             F.when(F.col("records") != 0, F.col("records"))))
 
 
@@ -117,9 +126,9 @@ def alert_error_rate(telemetry: DataFrame, limit: float = 0.01, width: str = "5
     """Sliding windows per model of ``stage`` whose error ratio exceeds
     ``limit``."""
     b = batches(telemetry).filter(F.col("stage") == stage)
-    agg = b.groupBy(F.window("ts", width, slide).start.alias("window_start"), "model").agg(
+    agg = _start(_by_window(b, width, "model", slide=slide).agg(
         F.sum(F.coalesce(F.col("errors"), F.lit(0))).alias("errors"),
-        F.sum(F.coalesce(F.col("records"), F.lit(0))).alias("records"))
+        F.sum(F.coalesce(F.col("records"), F.lit(0))).alias("records")))
     rate = F.col("errors") / F.col("records")
     return agg.filter((F.col("records") > 0) & (rate > F.lit(limit))).withColumn("error_rate", rate)
 

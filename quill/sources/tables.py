@@ -11,9 +11,18 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Times in the tables are UTC instants and every report is defined on
+    UTC dates and hours, so jobs evaluate dates, hours and ISO text in UTC
+    whatever zone the session was started with."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Batch read of ``<root>/<name>.parquet``.  Column pruning and filter
     pushdown reach the scan through Catalyst, so callers just select."""
+    use_utc(spark)
     return spark.read.parquet(table_path(root, name))
 
 
@@ -21,6 +30,7 @@ def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table as a streaming file source, so stream jobs can run over
     the folder a producer appends files to."""
+    use_utc(spark)
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
