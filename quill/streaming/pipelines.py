@@ -53,20 +53,26 @@ def clean_and_route_stream(raw: DataFrame, sink_root: str, checkpoint: str,
     replaced, not appended, when a batch is replayed after a failure."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # Parse each payload once: the validated batch feeds the dead-letter
+        # output, and the cleaned tasks feed both comment outputs.
+        validated = M.with_validation(M.trace_ids(batch)).persist()
+        tasks = None
         try:
-            traced = M.trace_ids(batch)
-            dead, cleaned, tasks = clean_and_route(traced, compat, keep=["trace_id"])
-            dead_msgs = dead.select("key", "value", "headers", "partition", "offset",
-                                    F.col("timestamp").alias("published_at"), "trace_id", "reason")
-            dead_msgs.write.mode("overwrite").parquet(
-                os.path.join(sink_root, "dead", f"batch_id={batch_id}"))
-            write_batch(M.encode_messages(cleaned, fields=CLEANED_FIELDS, trace_id="trace_id"),
+            dead = validated.filter(F.col("reason").isNotNull())
+            dead.select("key", "value", "headers", "partition", "offset",
+                        F.col("timestamp").alias("published_at"), "trace_id", "reason") \
+                .write.mode("overwrite").parquet(os.path.join(sink_root, "dead", f"batch_id={batch_id}"))
+            valid = validated.filter(F.col("reason").isNull())
+            decoded = M.decode_events(valid, keep=["trace_id"])
+            tasks = clean_comments(decoded, compat=compat, keep=["trace_id"]).persist()
+            write_batch(M.encode_messages(tasks.drop("task_type"), fields=CLEANED_FIELDS, trace_id="trace_id"),
                         os.path.join(sink_root, "cleaned"), batch_id)
             write_batch(M.encode_messages(tasks, fields=TASK_FIELDS, trace_id="trace_id"),
                         os.path.join(sink_root, "tasks"), batch_id)
         finally:
-            batch.unpersist()
+            if tasks is not None:
+                tasks.unpersist()
+            validated.unpersist()
 
     return run_query(raw.writeStream.foreachBatch(process), checkpoint, available_now)
 
