@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quill.operators import extract
 from quill.session import scratch_path
@@ -19,8 +20,8 @@ def _comments(spark: SparkSession, root: str) -> DataFrame:
 def page_through_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Every comment with its keyset page (of 1,000) and position, paging
     from the origin cursor."""
-    return extract.keyset_pages(_comments(spark, root), 1000).select("id", "page", "position") \
-        .withColumnRenamed("id", "comment_id")
+    keys = _comments(spark, root).select("id", "created_at")
+    return extract.keyset_pages(keys, 1000).select(F.col("id").alias("comment_id"), "page", "position")
 
 
 def late_commit_rows(spark: SparkSession, root: str) -> DataFrame:

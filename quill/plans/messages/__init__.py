@@ -71,20 +71,21 @@ def extraction_audit(spark: SparkSession, root: str) -> DataFrame:
     """Comments never published or published more than once since the topic
     begins, and published comment ids with no comment at all."""
     raw = _raw(spark, root)
-    comments = read_table(spark, root, "comments").select(
-        F.col("id").alias("comment_id"), "created_at")
     start = raw.select(F.min("timestamp")).scalar()
+    comments = read_table(spark, root, "comments").select(
+        F.col("id").alias("comment_id"), "created_at", (F.col("created_at") >= start).alias("in_window"))
     valid = M.valid_messages(raw).dropDuplicates(["partition", "offset"])
     per_id = M.decode_events(valid).groupBy("comment_id").agg(F.count(F.lit(1)).alias("messages"))
-    windowed = comments.filter(F.col("created_at") >= start)
-    audited = windowed.join(per_id, "comment_id", "left").select(
-        "comment_id", "created_at", F.coalesce("messages", F.lit(0)).alias("messages"))
-    flagged = audited.filter(F.col("messages") != 1).withColumn(
-        "status", F.when(F.col("messages") == 0, F.lit("missing")).otherwise(F.lit("duplicated")))
-    orphans = per_id.join(comments, "comment_id", "left_anti").select(
-        "comment_id", F.lit(None).cast("timestamp").alias("created_at"), "messages",
-        F.lit("orphan").alias("status"))
-    return flagged.unionByName(orphans)
+    # One outer join answers both questions: windowed comments without
+    # exactly one message, and message ids without a comment.
+    both = comments.join(per_id, "comment_id", "full_outer")
+    messages = F.coalesce(F.col("messages"), F.lit(0))
+    status = (F.when(F.col("created_at").isNull(), F.lit("orphan"))
+              .when(messages == 0, F.lit("missing"))
+              .when(messages > 1, F.lit("duplicated")))
+    flagged = (F.col("created_at").isNull()) | (F.coalesce(F.col("in_window"), F.lit(False)) & (messages != 1))
+    return both.filter(flagged).select("comment_id", "created_at", messages.alias("messages"),
+                                       status.alias("status"))
 
 
 # Publish-time range and model version of the replay job.
