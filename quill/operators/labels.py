@@ -69,3 +69,23 @@ def evaluate(truth: DataFrame, comment_ids: DataFrame, scores: DataFrame, positi
     rows = rows.select((F.col("label") == F.lit(positive_label)).alias("truth"),
                        F.coalesce(predict(F.col(score_col)), F.lit(False)).alias("predicted"))
     return confusion(rows)
+
+
+def reviewer_agreement(labels: DataFrame) -> DataFrame:
+    """Per reviewer: toxicity votes, votes on comments where the other
+    reviewers have a majority (ties and lone votes left out), and how often
+    the reviewer's vote matches that majority."""
+    v = votes(labels, "toxic")
+    totals = v.groupBy("comment_id").agg(F.count(F.lit(1)).alias("_n"),
+                                         F.sum(F.col("vote").cast("long")).alias("_yes"))
+    rows = v.join(totals, "comment_id")
+    others = F.col("_n") - 1
+    others_yes = F.col("_yes") - F.col("vote")
+    majority = F.when(others_yes * 2 > others, F.lit(1)).when(others_yes * 2 < others, F.lit(0))
+    rows = rows.withColumn("_maj", majority)
+    return rows.groupBy("reviewer_id").agg(
+        F.count(F.lit(1)).alias("votes"),
+        F.count("_maj").alias("compared"),
+        F.count_if(F.col("vote") == F.col("_maj")).alias("agreed"),
+    ).withColumn("agreement", F.try_divide(F.col("agreed").cast("double"),
+                                           F.when(F.col("compared") > 0, F.col("compared"))))

@@ -56,3 +56,23 @@ def detection_accuracy(documents: DataFrame, profiles: DataFrame) -> DataFrame:
         F.count_if(F.col("detected_language") == F.col("lang")).alias("correct"),
         F.count_if(F.col("detected_language") == UNKNOWN).alias("undetected"),
     ).withColumn("accuracy", F.col("correct") / F.col("documents"))
+
+
+def language_mismatch(comments: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per given language (as the cleaner sets it): comments, and how often
+    stop-word detection agrees with it, disagrees, or finds nothing.  A
+    region such as 'en-us' is compared by its base code."""
+    given = T.stream_language(T.event_language("language"))
+    rows = comments.select(F.col("id").alias("comment_id"), "text", given.alias("language"))
+    detected = detect_languages(rows, profiles)
+    base = F.split(F.col("language"), "-").getItem(0)
+    d = F.col("detected_language")
+    joined = rows.select("comment_id", "language").join(detected, "comment_id")
+    return joined.groupBy("language").agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.count_if(d == UNKNOWN).alias("undetected"),
+        F.count_if((d != UNKNOWN) & (d == base)).alias("agree"),
+        F.count_if((d != UNKNOWN) & (d != base)).alias("disagree"),
+    ).withColumn("agreement", F.try_divide(
+        F.col("agree").cast("double"),
+        F.when((F.col("agree") + F.col("disagree")) > 0, F.col("agree") + F.col("disagree"))))

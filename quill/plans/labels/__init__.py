@@ -65,3 +65,9 @@ def train_sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
     comments with the predicted class and class probabilities."""
     examples = _examples(spark, root, L.sentiment_truth(_labels(spark, root)))
     return learn.train_sentiment(examples, scratch_path(spark, "models"))
+
+
+def reviewer_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How often each reviewer's toxicity vote matches the other reviewers'
+    majority, for reviewer quality control."""
+    return L.reviewer_agreement(_labels(spark, root))

@@ -54,3 +54,10 @@ def language_detection_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy of the stop-word detector on documents of known language."""
     return language.detection_accuracy(read_table(spark, root, "documents"),
                                        read_table(spark, root, "language_profiles"))
+
+
+def language_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Per given language, agreement of the stop-word detector with the
+    language the source supplied."""
+    return language.language_mismatch(read_table(spark, root, "comments"),
+                                      read_table(spark, root, "language_profiles"))
