@@ -79,12 +79,12 @@ def _ingress(rows: DataFrame) -> DataFrame:
         "10 minutes")
 
 
-def topic_ingress_rate(spark: SparkSession, root: str) -> DataFrame:
+def topic_ingress_rate(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-minute messages, bytes and distinct keys of the raw topic, computed
     as a stream whose windows close behind a 10-minute watermark."""
     base = scratch_path(spark, "ingress")
     sink = os.path.join(base, "sink")
-    stream = _ingress(stream_table(spark, root, "raw_messages"))
+    stream = _ingress(stream_table(spark, root, "raw_messages", max_files_per_trigger))
     query = P.run_query(stream.writeStream.format("parquet").option("path", sink).outputMode("append"),
                    os.path.join(base, "checkpoint"))
     _await(query)
@@ -95,7 +95,7 @@ def topic_ingress_rate(spark: SparkSession, root: str) -> DataFrame:
     ).withColumnRenamed("window_start", "minute_start")
 
 
-def windowed_scores_stream(spark: SparkSession, root: str) -> DataFrame:
+def windowed_scores_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Ten-minute sentiment and toxicity aggregates per language, emitted
     once per window behind a 30-minute watermark."""
     base = scratch_path(spark, "windowed-scores")
@@ -111,7 +111,8 @@ def windowed_scores_stream(spark: SparkSession, root: str) -> DataFrame:
              F.count_if(F.col("toxicity") >= 0.5).alias("toxic")],
             "30 minutes")
 
-    query = P.run_query(aggregate(stream_table(spark, root, "raw_messages")).writeStream.format("parquet")
+    query = P.run_query(aggregate(stream_table(spark, root, "raw_messages", max_files_per_trigger))
+                        .writeStream.format("parquet")
                    .option("path", sink).outputMode("append"), os.path.join(base, "checkpoint"))
     _await(query)
     out = P.finish_windows(query, sink, aggregate(read_table(spark, root, "raw_messages")), "10 minutes")
