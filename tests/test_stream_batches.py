@@ -30,3 +30,21 @@ def test_windowed_streams_over_many_batches(spark, sf001, tmp_path):
                       ("windowed_scores_stream", streams.windowed_scores_stream)):
         got = job(spark, root, max_files_per_trigger=1).toPandas()
         assert_same_rows(got, con.execute(sql[name]).fetchdf())
+
+
+def test_dedup_state_carries_across_batches(spark, sf001, tmp_path):
+    import pandas as pd
+
+    from quill.sources.tables import stream_table
+    from quill.streaming import pipelines as P
+    from test_streams import _greedy_dedup
+
+    root = str(tmp_path / "tables")
+    os.makedirs(root)
+    _split_topic(sf001, root, parts=8)
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    P.dedup_stream(stream_table(spark, root, "raw_messages", max_files_per_trigger=1), sink, ckpt).awaitTermination()
+    got = spark.read.parquet(sink).toPandas()
+    raw = pd.read_parquet(os.path.join(sf001, "raw_messages.parquet"))
+    assert set(zip(got["partition"], got["offset"])) == _greedy_dedup(raw)
+    assert len(got) == len(set(zip(got["partition"], got["offset"])))
