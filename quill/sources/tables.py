@@ -19,11 +19,28 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+# Tables that grow with the data and feed CPU-heavy work (text cleaning,
+# payload parsing, embeddings).
+GROWING_TABLES = frozenset({"comments", "raw_messages", "change_events", "results_feed", "documents"})
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Splits a scan that arrived in fewer partitions than the cluster has
+    cores (a table written as one large row group, say) across all cores.
+    A scan that already has enough splits, as any large table does, is left
+    alone.  Filters and column pruning still reach the scan."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Batch read of ``<root>/<name>.parquet``.  Column pruning and filter
     pushdown reach the scan through Catalyst, so callers just select."""
     use_utc(spark)
-    return spark.read.parquet(table_path(root, name))
+    df = spark.read.parquet(table_path(root, name))
+    return spread(df) if name in GROWING_TABLES else df
 
 
 def stream_table(spark: SparkSession, root: str, name: str,
