@@ -33,19 +33,26 @@ def publish_changes(batch: DataFrame, topic_root: str, batch_id: int) -> None:
         .write.mode("overwrite").parquet(os.path.join(topic_root, f"batch_id={batch_id}"))
 
 
+def append_ingest_stream(feed: DataFrame, topic_root: str, checkpoint: str,
+                         redelivery_window: str = "1 day", available_now: bool = True):
+    """Starts the stream from a change feed to raw comment events published
+    under ``topic_root``.  Redeliveries within ``redelivery_window`` of
+    arrival are dropped by streaming state; the checkpoint makes a restart
+    neither lose nor repeat output."""
+    positioned = cdc.with_positions(feed).withWatermark("arrived_at", redelivery_window)
+    events = cdc.append_events(positioned)
+    return run_query(events.writeStream.foreachBatch(
+        lambda batch, batch_id: publish_changes(batch, topic_root, batch_id)), checkpoint, available_now)
+
+
 def cdc_append_ingest(spark: SparkSession, root: str, redelivery_window: str = "1 day") -> DataFrame:
     """Streams the change feed into raw comment events (one per create,
-    snapshot read or update) keyed by comment id.  Redeliveries within
-    ``redelivery_window`` of arrival are dropped by streaming state; the
-    checkpoint makes a restart neither lose nor repeat output."""
+    snapshot read or update) keyed by comment id, with changes of one
+    comment in lsn order."""
     base = scratch_path(spark, "cdc-append")
     topic = os.path.join(base, "raw")
-    feed = cdc.with_positions(stream_table(spark, root, "change_events")) \
-        .withWatermark("arrived_at", redelivery_window)
-    events = cdc.append_events(feed)
-    query = run_query(events.writeStream.foreachBatch(
-        lambda batch, batch_id: publish_changes(batch, topic, batch_id)),
-        os.path.join(base, "checkpoint"))
+    query = append_ingest_stream(stream_table(spark, root, "change_events"), topic,
+                                 os.path.join(base, "checkpoint"), redelivery_window)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -63,10 +63,12 @@ def score_stream(spark: SparkSession, root: str) -> DataFrame:
         "comment_id", "sentiment", "toxicity", "embedding", "model_version", "processed_at")
 
 
-def dedup_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Raw messages left after dropping redeliveries within one hour."""
+def dedup_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw messages left after dropping redeliveries within one hour.  Per
+    micro-batch, each (key, value) group is handled by one task, so the
+    trigger size bounds the work any one task does for a hot group."""
     base = scratch_path(spark, "dedup")
-    raw = stream_table(spark, root, "raw_messages")
+    raw = stream_table(spark, root, "raw_messages", max_files_per_trigger)
     _await(P.dedup_stream(raw, os.path.join(base, "sink"), os.path.join(base, "checkpoint")))
     return spark.read.parquet(os.path.join(base, "sink"))
 
@@ -95,25 +97,27 @@ def topic_ingress_rate(spark: SparkSession, root: str, max_files_per_trigger: in
     ).withColumnRenamed("window_start", "minute_start")
 
 
+def _windowed_scores(raw: DataFrame) -> DataFrame:
+    """Ten-minute windows per language of cleaned, scored comments, on
+    publish time; on a stream, emitted once behind a 30-minute watermark."""
+    _, _, tasks = P.clean_and_route(raw, keep=["timestamp"])
+    scored = with_scores(tasks, "text", embed=False)
+    return P.windowed_counts(
+        scored, "10 minutes", ["language"],
+        [F.count(F.lit(1)).alias("comments"), F.avg("sentiment").alias("mean_sentiment"),
+         F.avg("toxicity").alias("mean_toxicity"),
+         F.count_if(F.col("toxicity") >= 0.5).alias("toxic")],
+        "30 minutes")
+
+
 def windowed_scores_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Ten-minute sentiment and toxicity aggregates per language, emitted
     once per window behind a 30-minute watermark."""
     base = scratch_path(spark, "windowed-scores")
     sink = os.path.join(base, "sink")
-
-    def aggregate(raw: DataFrame) -> DataFrame:
-        _, _, tasks = P.clean_and_route(raw, keep=["timestamp"])
-        scored = with_scores(tasks, "text", embed=False)
-        return P.windowed_counts(
-            scored, "10 minutes", ["language"],
-            [F.count(F.lit(1)).alias("comments"), F.avg("sentiment").alias("mean_sentiment"),
-             F.avg("toxicity").alias("mean_toxicity"),
-             F.count_if(F.col("toxicity") >= 0.5).alias("toxic")],
-            "30 minutes")
-
-    query = P.run_query(aggregate(stream_table(spark, root, "raw_messages", max_files_per_trigger))
-                        .writeStream.format("parquet")
-                   .option("path", sink).outputMode("append"), os.path.join(base, "checkpoint"))
+    stream = _windowed_scores(stream_table(spark, root, "raw_messages", max_files_per_trigger))
+    query = P.run_query(stream.writeStream.format("parquet").option("path", sink).outputMode("append"),
+                        os.path.join(base, "checkpoint"))
     _await(query)
-    out = P.finish_windows(query, sink, aggregate(read_table(spark, root, "raw_messages")), "10 minutes")
+    out = P.finish_windows(query, sink, _windowed_scores(read_table(spark, root, "raw_messages")), "10 minutes")
     return out.select("window_start", "language", "comments", "mean_sentiment", "mean_toxicity", "toxic")
