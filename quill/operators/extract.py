@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quill.functions import events
-from quill.operators.clean import to_comment_events
 from quill.operators.ordered import running_max_before, with_global_index
 
 # A cursor is (created_at in epoch microseconds, id); the origin precedes every row.

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quill.operators import cdc
-from quill.operators.messages import encode_messages
 from quill.session import scratch_path
 from quill.sources.tables import read_table, stream_table
 from quill.streaming.pipelines import run_query

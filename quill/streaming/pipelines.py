@@ -14,7 +14,7 @@ from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, St
 
 from quill.operators import messages as M
 from quill.operators.clean import clean_comments
-from quill.operators.score import MODEL_VERSION, predict, with_scores
+from quill.operators.score import MODEL_VERSION, predict
 from quill.streaming.topics import write_batch
 
 CLEANED_FIELDS = ("comment_id", "user_id", "text", "language", "created_at")

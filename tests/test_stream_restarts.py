@@ -1,6 +1,5 @@
 """Restarting a stream on its checkpoint neither loses nor repeats output."""
 
-import os
 
 from quill.plans import cdc as cdc_jobs
 from quill.plans import streams

@@ -1,9 +1,7 @@
 """A telemetry report run as a stream gives the batch result for every
 window the watermark has closed."""
 
-import os
 
-from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from quill.operators import telemetry as T
