@@ -57,6 +57,13 @@ def _norm(v):
             return json.dumps(json.loads(v), sort_keys=True)
         except ValueError:
             return v
+    if isinstance(v, str) and v[:1] == "[":
+        try:
+            parsed = json.loads(v)
+        except ValueError:
+            return v
+        if isinstance(parsed, list) and all(isinstance(x, (int, float)) for x in parsed):
+            return tuple(float(x) for x in parsed)
     return v
 
 
