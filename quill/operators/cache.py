@@ -8,17 +8,11 @@ from pyspark.sql import functions as F
 
 from quill.functions import hashing
 from quill.operators.score import MODEL_VERSION, with_scores
+from quill.sources.tables import path_exists
 
 CACHE_COLUMNS = ("text_hash", "model_version", "sentiment", "toxicity", "embedding")
 
 
-def _cache_exists(spark, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def score_with_cache(cleaned: DataFrame, cache_path: str,
                      model_version: str = MODEL_VERSION) -> DataFrame:
     """Scores cleaned comments, computing each distinct (text hash, model
@@ -34,7 +28,7 @@ def score_with_cache(cleaned: DataFrame, cache_path: str,
     hashed = cleaned.withColumn("text_hash", hashing.text_hash("text")) \
         .withColumn("model_version", F.lit(model_version))
     distinct = hashed.select("text_hash", "text").dropDuplicates(["text_hash"])
-    if _cache_exists(spark, cache_path):
+    if path_exists(spark, cache_path):
         cached = spark.read.parquet(cache_path).filter(F.col("model_version") == model_version)
         distinct = distinct.join(cached.select("text_hash"), "text_hash", "left_anti")
     fresh = with_scores(distinct, "text").select(

@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quill.operators import messages as M
+from quill.operators import results as R
 from quill.operators.clean import clean_comments
-from quill.sources.tables import read_table
+from quill.operators.score import predict
+from quill.session import scratch_path
+from quill.sources.tables import path_exists, read_table
+from quill.streaming.pipelines import clean_and_route
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
@@ -102,11 +106,6 @@ def replay_range(spark: SparkSession, root: str, start: str = REPLAY_START, end:
     (the filter reaches the scan).  Results are upserted on (comment_id,
     model_version) into a results store, leaving other versions untouched;
     a rerun changes nothing."""
-    from quill.operators import results as R
-    from quill.operators.score import predict
-    from quill.session import scratch_path
-    from quill.streaming.pipelines import clean_and_route
-
     raw = _raw(spark, root).filter(
         (F.col("timestamp") >= F.lit(start).cast("timestamp")) & (F.col("timestamp") < F.lit(end).cast("timestamp")))
     _, _, tasks = clean_and_route(raw, keep=["timestamp", "partition", "offset"])
@@ -115,15 +114,10 @@ def replay_range(spark: SparkSession, root: str, start: str = REPLAY_START, end:
     scored = predict(latest, model_version)
     path = store_path or scratch_path(spark, "results-store")
     store = R.upsert_results(scored)
-    if _exists(spark, path):
+    if path_exists(spark, path):
         existing = spark.read.parquet(path)
         store = R.upsert_results(scored, existing)
         path = path.rstrip("/") + "-next"
     store.write.parquet(path)
     return spark.read.parquet(path).filter(F.col("model_version") == model_version).select(
         "comment_id", "sentiment", "toxicity", "embedding", "model_version")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)

@@ -7,6 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
+def path_exists(spark: SparkSession, path: str, with_data: bool = False) -> bool:
+    """Whether ``path`` exists on its file system (with ``with_data``: holds
+    at least one data file, not only metadata)."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
+    if not with_data:
+        return True
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
+
+
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 

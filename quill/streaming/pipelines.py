@@ -15,6 +15,7 @@ from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, St
 from quill.operators import messages as M
 from quill.operators.clean import clean_comments
 from quill.operators.score import MODEL_VERSION, predict
+from quill.sources.tables import path_exists
 from quill.streaming.topics import write_batch
 
 CLEANED_FIELDS = ("comment_id", "user_id", "text", "language", "created_at")
@@ -228,18 +229,9 @@ def finish_windows(query, sink: str, tail: DataFrame, width: str) -> DataFrame:
     spark = tail.sparkSession
     progress = query.lastProgress or {}
     wm = (progress.get("eventTime") or {}).get("watermark")
-    emitted = spark.read.parquet(sink) if _exists(spark, sink) else None
+    emitted = spark.read.parquet(sink) if path_exists(spark, sink, with_data=True) else None
     if wm is None or emitted is None:
         return tail
     cut = F.to_timestamp(F.lit(wm))
     open_windows = tail.filter(F.col("window_start") + F.expr(f"INTERVAL {width}") > cut)
     return emitted.unionByName(open_windows)
-
-
-def _exists(spark, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
