@@ -98,3 +98,24 @@ def test_serving_load_is_rerun_safe(spark, sf001, tmp_path):
     first = jdbc.read_serving(spark, url, "results").count()
     jdbc.load_serving(rows, url, "results")
     assert jdbc.read_serving(spark, url, "results").count() == first == rows.count()
+
+
+def test_serving_load_replaces_only_with_newer_rows(spark, sf001, tmp_path):
+    url = f"jdbc:derby:{tmp_path / 'serve2'};create=true"
+    base = R.upsert_results(R.parse_results(read_table(spark, sf001, "results_feed")))
+    jdbc.load_serving(jdbc.to_serving_rows(base), url, "results")
+    some = base.orderBy("comment_id", "model_version").limit(10)
+    newer = some.withColumn("processed_at", F.col("processed_at") + F.expr("INTERVAL 1 HOUR")) \
+        .withColumn("toxicity", F.lit(0.123))
+    older = base.orderBy(F.col("comment_id").desc()).limit(10) \
+        .withColumn("processed_at", F.col("processed_at") - F.expr("INTERVAL 1 HOUR")) \
+        .withColumn("toxicity", F.lit(0.987))
+    jdbc.load_serving(jdbc.to_serving_rows(newer.unionByName(older)), url, "results")
+    stored = jdbc.read_serving(spark, url, "results").select("comment_id", "model_version", "toxicity")
+    assert stored.count() == base.count()
+    key = ["comment_id", "model_version"]
+    replaced = stored.join(newer.select(*key), key)
+    assert replaced.count() == 10 and replaced.filter(F.col("toxicity") != 0.123).count() == 0
+    kept = stored.join(older.select(*key), key).join(
+        base.select(*key, F.col("toxicity").alias("before")), key)
+    assert kept.count() == 10 and kept.filter(~F.col("toxicity").eqNullSafe(F.col("before"))).count() == 0
