@@ -33,3 +33,17 @@ def test_event_formatting(spark):
     assert got[1].metadata == "{}" and got[2].metadata == "{}" and got[3].metadata == '{"a": 1}'
     assert got[2].created_at == "2026-02-01T12:00:00.000005" and got[2].language == "und"
     assert got[3].created_at == "2026-02-01T12:00:00.123456" and got[3].language == "EN"
+
+
+def test_trace_ids_lift_or_derive(spark):
+    import hashlib
+
+    from quill.operators.messages import trace_ids
+
+    hdr = [("trace_id", b"abc123")]
+    rows = [(b"1", b"{}", hdr), (b"1", b"{}", None), (b"1", b"{}", [("trace_id", b"")]), (None, None, None)]
+    df = spark.createDataFrame(rows, "key binary, value binary, headers array<struct<key:string,value:binary>>")
+    got = [(r.trace_id, r.derived) for r in trace_ids(df).collect()]
+    assert got[0] == ("abc123", False)
+    assert got[1] == got[2] == (hashlib.md5(b"1{}").hexdigest(), True)
+    assert got[3] == (hashlib.md5(b"").hexdigest(), True)
