@@ -19,22 +19,24 @@ from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from quill.llm.batches import list_array, slices
 
-# The published split pattern of the rank files.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Splits like the pattern published with the rank files; possessive, so faster.
+SPLIT_PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 GROUP = 8  # a bitmap word marks 2 ** GROUP ranks
 IN_GROUP = (1 << GROUP) - 1
-CACHED_WORDS = 600_000  # encoded words a worker remembers, about 130 MB
+BIT = [1 << i for i in range(1 << GROUP)]
+CACHED_WORDS = 1_200_000  # encoded words a worker remembers, about 200 MB
 CACHED_CHARS = 40  # longer words are rare and not remembered
 MATCHES_AT_ONCE = 100_000
 LONG_TEXT = 1 << 20
-DECODED_AT_ONCE = 1_000  # texts
+DECODED_AT_ONCE = 500  # texts
 
 
 class BytePairEncoder:
@@ -43,9 +45,12 @@ class BytePairEncoder:
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         self.ranks = {base64.b64decode(token): int(rank)
                       for token, rank in (line.split() for line in rank_file.splitlines() if line)}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.sizes = np.zeros(max(self.ranks.values()) + 1, np.int64)
+        self.sizes[list(self.ranks.values())] = [len(token) for token in self.ranks]
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.pool = np.frombuffer(b"".join(sorted(self.ranks, key=self.ranks.get)), np.uint8)
         self.pattern = regex.compile(pattern)
-        self.marks = [0] * ((max(self.tokens) >> GROUP) + 1)  # bitmap of non-empty buckets, empty between calls
+        self.marks = [0] * ((len(self.sizes) >> GROUP) + 1)  # bitmap of non-empty buckets, empty between calls
         self.known: dict[str, bytes] = {}
 
     def merge(self, piece: bytes) -> bytes:
@@ -60,19 +65,26 @@ class BytePairEncoder:
         waiting = [None] * (size + 1)  # rank of the pair that starts here
         buckets: dict[int, list[int]] = {}  # positions by rank
         groups = 0  # bitmap of non-zero words in marks
-        changed = range(size - 1)
+        live = 0  # pairs that can still be merged
+        pairs = zip(range(size - 1), range(2, size + 1))  # start and end of each new pair
         while True:
-            for i in changed:
-                rank = waiting[i] = rank_of(piece[i:after[after[i]]])
+            for i, end in pairs:
+                if waiting[i] is not None:
+                    live -= 1
+                rank = waiting[i] = rank_of(piece[i:end])
                 if rank is None:
                     continue
+                live += 1
                 if rank in buckets:
                     heappush(buckets[rank], i)
                 else:
                     buckets[rank] = [i]
-                    marks[rank >> GROUP] |= 1 << (rank & IN_GROUP)
-                    groups |= 1 << (rank >> GROUP)
-            if not groups:
+                    group = rank >> GROUP
+                    marks[group] |= BIT[rank & IN_GROUP]
+                    groups |= BIT[group]
+            if not live:
+                for rank in buckets:  # only stale entries are left
+                    marks[rank >> GROUP] = 0
                 break
             group = (groups & -groups).bit_length() - 1
             word = marks[group]
@@ -86,17 +98,18 @@ class BytePairEncoder:
                 if word == lowest:
                     groups ^= 1 << group
             if waiting[i] != rank:  # a neighbour was merged meanwhile
-                changed = ()
+                pairs = ()
                 continue
             gone = after[i]
             end = after[i] = after[gone]
             before[end] = i
+            live -= 1 if waiting[gone] is None else 2
             waiting[i] = waiting[gone] = None
             left = before[i]
             if end == size:
-                changed = (left,) if i else ()
+                pairs = ((left, end),) if i else ()
             else:
-                changed = (left, i) if i else (i,)
+                pairs = ((left, end), (i, after[end])) if i else ((i, after[end]),)
         ids, i = array("i"), 0
         while i < size:
             ids.append(self.ranks[piece[i:after[i]]])
@@ -121,8 +134,12 @@ class BytePairEncoder:
             parts.append(b"".join([known(m) or word(m) for m in some]))
         return np.frombuffer(b"".join(parts), np.int32)
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes that the ids stand for, and where each id's bytes end."""
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes, dtype=np.int64)
+        total = int(ends[-1]) if len(ends) else 0
+        return self.pool[np.arange(total) + np.repeat(self.starts[ids] - (ends - sizes), sizes)], ends
 
 
 @lru_cache(maxsize=2)
@@ -168,11 +185,12 @@ def decode(tokens: DataFrame, tokenizer_file: str, ids: str = "token_ids", decod
         for batch in batches:
             for start in range(0, batch.num_rows, DECODED_AT_ONCE):
                 part = batch.slice(start, DECODED_AT_ONCE)
-                values = part[ids].values.to_numpy(zero_copy_only=False)
-                bounds = part[ids].offsets.to_numpy()
-                texts = [bpe.decode(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-                yield pa.RecordBatch.from_arrays([part[c] for c in kept] + [pa.array(texts, pa.binary())],
-                                                 [*kept, decoded])
+                bounds = np.r_[0, np.cumsum(pc.fill_null(pc.list_value_length(part[ids]), 0).to_numpy())]
+                data, ends = bpe.decode(part[ids].flatten().to_numpy())
+                offsets = np.r_[0, ends][bounds].astype(np.int32)
+                texts = pa.BinaryArray.from_buffers(pa.binary(), part.num_rows,
+                                                    [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays([part[c] for c in kept] + [texts], [*kept, decoded])
 
     schema = T.StructType([f for f in rest.schema if f.name != ids] + [T.StructField(decoded, T.BinaryType())])
     return rest.mapInArrow(run, schema)

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quill.llm import bpe, simhash
+from quill.llm import bpe, sharding, simhash
 from quill.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -43,3 +43,12 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     by distances of up to three bits."""
     found = simhash.near_duplicates(documents(spark, root), shingle=3, max_bits=3)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def training_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Deals all documents into sixteen shards of near equal bytes."""
+    docs = documents(spark, root).select("doc_id", "text")
+    checked = docs.withColumn("text_crc32", F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")))
+    return sharding.shard_documents(checked, shards=16).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
