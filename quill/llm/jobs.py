@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quill.llm import bpe, sharding, simhash
+from quill.llm import bpe, line_templates, quality, sentence_spans, sharding, simhash
+from quill.llm.tables import stored
 from quill.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -52,3 +53,20 @@ def training_shards(spark: SparkSession, root: str) -> DataFrame:
     return sharding.shard_documents(checked, shards=16).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the runs of sentences that an earlier one has."""
+    return sentence_spans.drop_repeated_passages(documents(spark, root).select("doc_id", "text"))
+
+
+def without_template_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without boilerplate lines that recur across the corpus."""
+    return line_templates.drop_template_lines(documents(spark, root).select("doc_id", "text"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Text statistics per document, and whether it is kept."""
+    measured = quality.with_statistics(documents(spark, root).select("doc_id", "text", "lang", "source")).drop("text")
+    return quality.judge(stored(measured, "text-statistics")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
