@@ -34,8 +34,9 @@ def _lines(docs: DataFrame, key: Column, text: str, depth: int, least_tokens: in
     lines = F.split(F.col(text), "\n")
     ends = bound(F.transform(lines, lambda line: F.xxhash64(F.trim(line))),
                  lambda all_: record(low=F.array_min(all_), high=F.array_max(all_)))
-    rows = docs.select(key.alias("row_key"), ends.alias("ends"), F.posexplode(lines).alias("at", "raw"))
-    rows = rows.select("row_key", "at", "ends", F.trim("raw").alias("line")).where(
+    # Whole-text values come first; beside posexplode they would be computed for every line.
+    rows = docs.select(key.alias("row_key"), ends.alias("ends"), lines.alias("lines"))
+    rows = rows.select("row_key", "ends", F.posexplode("lines").alias("at", "raw")).select("row_key", "at", "ends", F.trim("raw").alias("line")).where(
         (F.col("line") != "") & (_token_count(F.col("line")) >= least_tokens))
     rows = rows.withColumn("line_hash", F.xxhash64("line"))
     return rows.select("row_key", "at", "line", "line_hash", _leaf(F.col("line"), depth).alias("leaf"),

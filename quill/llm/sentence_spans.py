@@ -57,8 +57,10 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     """
     ensure_checkpoint_dir(docs.sparkSession)
     key = F.xxhash64(doc_id, text).alias("row_key")
-    runs = docs.select(key, F.struct(F.col(doc_id).alias("id"), F.xxhash64(doc_id, text).alias("row_key")).alias("doc"),
-                       F.explode(_runs(pieces(F.col(text)), sentences, least_words)).alias("run")).select(
+    # Whole-text values come first; beside explode they would be computed for every run.
+    found = docs.select(F.struct(F.col(doc_id).alias("id"), key).alias("doc"),
+                        _runs(pieces(F.col(text)), sentences, least_words).alias("runs"))
+    runs = found.select("doc", F.explode("runs").alias("run")).select(
         "doc", F.col("run.a").alias("a"), F.col("run.b").alias("b"), "run.first", "run.last")
     repeated = (runs.groupBy("a", "b").agg(F.min(F.struct("doc", "first")).alias("earliest"), F.count("*").alias("n"))
                 .where("n > 1").drop("n"))
