@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quill.llm import bpe, line_templates, quality, sentence_spans, sharding, simhash
+from quill.llm import bpe, line_templates, phrase_dedup, quality, sentence_spans, sharding, simhash
 from quill.llm.tables import stored
 from quill.sources.tables import table_path
 
@@ -70,3 +70,11 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     measured = quality.with_statistics(documents(spark, root).select("doc_id", "text", "lang", "source")).drop("text")
     return quality.judge(stored(measured, "text-statistics")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def repeated_bytes_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that stand
+    earlier in the corpus."""
+    cut = phrase_dedup.remove_repeated_bytes(documents(spark, root), window=100)
+    return cut.select("doc_id", (F.length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans",
+                      sha256(F.col("kept")).alias("kept_sha256"))
