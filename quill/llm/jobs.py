@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quill.llm import bpe, line_templates, phrase_dedup, quality, sentence_spans, sharding, simhash
+from quill.llm import (bpe, decontaminate, line_templates, phrase_dedup, quality, sentence_spans, sharding,
+                       simhash)
 from quill.llm.tables import stored
 from quill.sources.tables import table_path
 
@@ -78,3 +79,12 @@ def repeated_bytes_removed(spark: SparkSession, root: str) -> DataFrame:
     cut = phrase_dedup.remove_repeated_bytes(documents(spark, root), window=100)
     return cut.select("doc_id", (F.length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans",
                       sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of documents and the benchmark items that they contain."""
+    items = decontaminate.split_items(spark.read.parquet(table_path(root, "benchmark")))
+    found = decontaminate.find_leaks(documents(spark, root).select("doc_id", "text"), items)
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select(
+        "doc_id", F.col("leak.item").cast("long").alias("item_id"), "leak.score",
+        F.col("leak.question").alias("question_overlap"), F.col("leak.answer").alias("answer_overlap"))
