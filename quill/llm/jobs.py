@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quill.llm import (bpe, decontaminate, line_templates, phrase_dedup, quality, sentence_spans, sharding,
-                       simhash)
+                       simhash, surrogates)
 from quill.llm.tables import stored
 from quill.sources.tables import table_path
 
@@ -88,3 +88,10 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", F.explode("leaks").alias("leak")).select(
         "doc_id", F.col("leak.item").cast("long").alias("item_id"), "leak.score",
         F.col("leak.question").alias("question_overlap"), F.col("leak.answer").alias("answer_overlap"))
+
+
+def without_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with personal data replaced by surrogates.  The key comes from
+    ``SURROGATE_KEY``; whoever knows it could test guesses of real values."""
+    key = os.environ.get("SURROGATE_KEY", "documents").encode()
+    return surrogates.replace_personal_data(documents(spark, root).select("doc_id", "text"), key)
