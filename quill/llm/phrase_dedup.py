@@ -8,9 +8,10 @@ the first 100 bytes, and comes from the dictionary and the parse:
 
 - A phrase with its look-ahead is a dictionary entry.  All but the first
   occurrence of an entry are repeats as a whole, whatever their length.
-- Only first occurrences whose trigger string also stands in another entry can
-  share part of their windows.  Their dictionary suffixes are grouped by the
-  hash of their first 100 bytes.
+- Only first occurrences whose trigger string, with half of the rest of a window
+  on its left or right, also stands in another entry can share part of their
+  windows.  Their dictionary suffixes are grouped by the hash of their first 100
+  bytes.
 
 So highly repetitive text costs a row per phrase, and unique text ends after
 the first step.
@@ -51,6 +52,10 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _short(x: np.ndarray) -> np.ndarray:
+    return (x >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 class SubstringHashes:
     """Hashes of any substrings of ``data``, by prefix sums."""
 
@@ -69,8 +74,10 @@ class SubstringHashes:
 
 
 def find_phrases(data: np.ndarray, window: int, usable: np.ndarray):
-    """Start, number of windows, trigger hash and entry hash of each phrase.
-    ``usable`` says where a window may start."""
+    """Start, number of windows, trigger hash and entry hash of each phrase,
+    then the hashes of the trigger with half a window's rest on the left and on
+    the right, -1 where no window of the phrase holds so much.  ``usable`` says
+    where a window may start."""
     triggers = SubstringHashes(data, 0)
     places = np.arange(len(data) - TRIGGER + 1, dtype=np.uint64)
     least = (triggers.all_of(TRIGGER) >> PLACE_BITS << PLACE_BITS) | places
@@ -87,8 +94,13 @@ def find_phrases(data: np.ndarray, window: int, usable: np.ndarray):
     real = at[first] >= 0
     first, count = first[real], count[real]
     anchor = at[first]
+    half = (window - TRIGGER) // 2
+    sides = []
+    for begin, held in ((anchor - half, first <= anchor - half), (anchor, first + count - 1 >= anchor - half)):
+        begin = np.where(held, begin, first)
+        sides.append(np.where(held, _short(triggers.of(begin, begin + TRIGGER + half)) & 0x7FFFFFFF, -1).astype(np.int32))
     return (first, count, triggers.of(anchor, anchor + TRIGGER),
-            SubstringHashes(data, 1).of(first, first + count + window - 1))
+            SubstringHashes(data, 1).of(first, first + count + window - 1), *sides)
 
 
 def _parts(batch: pa.RecordBatch, window: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -116,7 +128,7 @@ def _phrase_rows(window: int):
             batch = batch.take(pc.sort_indices(batch, [("doc_id", "ascending"), ("row_key", "ascending")],
                                                null_placement="at_start"))
             for data, usable, row, place in _parts(batch, window):
-                first, count, trigger, entry = find_phrases(data, window, usable)
+                first, count, trigger, entry, left, right = find_phrases(data, window, usable)
                 # Occurrences after the first in this part are repeats already.
                 # They get keys of their own, so copies don't meet in one task.
                 again = np.ones(len(first), bool)
@@ -125,8 +137,9 @@ def _phrase_rows(window: int):
                 owner = pa.array(row[first])
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].take(owner), batch["row_key"].take(owner), pa.array(place[first]),
-                     pa.array(count.astype(np.int32)), pa.array(trigger.view(np.int64)), pa.array(entry.view(np.int64)),
-                     pa.array(again)], ["doc_id", "row_key", "start", "count", "trigger", "entry", "again"])
+                     pa.array(count.astype(np.int32)), pa.array(_short(trigger)), pa.array(entry.view(np.int64)),
+                     pa.array(left), pa.array(right), pa.array(again)],
+                    ["doc_id", "row_key", "start", "count", "trigger", "entry", "left", "right", "again"])
     return run
 
 
@@ -174,6 +187,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "kept", "n_removed", "n_spans"])
 
 
+def _elsewhere(side: str):
+    """Whether another entry has the same trigger and the same bytes on that side."""
+    same = Window.partitionBy("trigger", side)
+    return (F.col(side) >= 0) & (F.min("entry").over(same) != F.max("entry").over(same))
+
+
 def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 100) -> DataFrame:
     """Per document ``doc_id``, ``kept`` (the remaining bytes), ``n_removed``
     and ``n_spans`` (maximal removed runs).
@@ -187,12 +206,11 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     kind = docs.schema[doc_id].dataType.simpleString()
     keyed = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("row_key"), F.col(text).alias("text"))
     phrases = keyed.mapInArrow(_phrase_rows(window), f"doc_id {kind}, row_key long, start long, count int, "
-                                                     "trigger long, entry long, again boolean")
-    together = Window.partitionBy("trigger")
+                                                     "trigger int, entry long, left int, right int, again boolean")
     order = Window.partitionBy("trigger", "entry").orderBy("doc_id", "row_key", "start")
     first = F.first(F.struct("row_key", "start")).over(order)
     marks = (phrases.withColumn("repeat", F.col("again") | (first != F.struct("row_key", "start")))
-             .withColumn("shared", F.min("entry").over(together) != F.max("entry").over(together))
+             .withColumn("shared", _elsewhere("left") | _elsewhere("right"))
              .where("repeat or shared").select("doc_id", "row_key", "start", "count", "repeat"))
     marks = stored(marks, "phrase-marks")
     unsure = marks.where("not repeat").groupBy("row_key").agg(F.collect_set(F.struct("start", "count")).alias("phrases"))
