@@ -14,7 +14,8 @@ from quill.sources.tables import table_path
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that fail the base rules or are outliers of their group."""
-    return quality.judge(quality.with_statistics(docs)).where("kept").select(*docs.columns)
+    measured = stored(quality.with_statistics(docs), "measured-texts")
+    return quality.judge(measured).where("kept").select(*docs.columns)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
