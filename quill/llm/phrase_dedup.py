@@ -209,7 +209,8 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                                                      "trigger int, entry long, left int, right int, again boolean")
     order = Window.partitionBy("trigger", "entry").orderBy("doc_id", "row_key", "start")
     first = F.first(F.struct("row_key", "start")).over(order)
-    marks = (phrases.withColumn("repeat", F.col("again") | (first != F.struct("row_key", "start")))
+    # One exchange by trigger serves all the windows below.
+    marks = (phrases.repartition("trigger").withColumn("repeat", F.col("again") | (first != F.struct("row_key", "start")))
              .withColumn("shared", _elsewhere("left") | _elsewhere("right"))
              .where("repeat or shared").select("doc_id", "row_key", "start", "count", "repeat"))
     marks = stored(marks, "phrase-marks")
