@@ -26,15 +26,16 @@ def iso_instant(ts) -> Column:
     return F.concat(iso_timestamp(ts), F.lit("+00:00"))
 
 
+# ISO-8601 date-time with optional fraction and optional 'Z' or +HH:MM offset.
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+
+
 def parse_instant(text) -> Column:
     """ISO-8601 text with optional fraction and optional 'Z' or +HH:MM offset
-    to a timestamp; no zone means UTC (the session zone).  Unparseable text
-    gives null."""
-    t = F.regexp_replace(_col(text), r"Z$", "+00:00")
-    return F.coalesce(
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]XXX")),
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]")),
-    )
+    to a timestamp; no zone means UTC (the session zone).  Digits beyond
+    microseconds are cut.  Unparseable text gives null."""
+    t = _col(text)
+    return F.when(t.rlike(ISO_DATETIME), t.try_cast("timestamp"))
 
 
 def metadata_object(metadata) -> Column:

@@ -28,7 +28,7 @@ def score_with_cache(cleaned: DataFrame, cache_path: str,
     hashed = cleaned.withColumn("text_hash", hashing.text_hash("text")) \
         .withColumn("model_version", F.lit(model_version))
     distinct = hashed.select("text_hash", "text").dropDuplicates(["text_hash"])
-    if path_exists(spark, cache_path):
+    if path_exists(spark, cache_path, with_data=True):
         cached = spark.read.parquet(cache_path).filter(F.col("model_version") == model_version)
         distinct = distinct.join(cached.select("text_hash"), "text_hash", "left_anti")
     fresh = with_scores(distinct, "text").select(

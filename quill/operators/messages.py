@@ -24,9 +24,6 @@ MALFORMED = "malformed"
 MISSING_FIELD = "missing_field"
 BAD_TIMESTAMP = "bad_timestamp"
 
-# ISO-8601 date-time with optional fraction and optional 'Z' or +HH:MM offset.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-
 # The schema the first cleaner decoded with, fields in wire order.
 COMPAT_SCHEMA = StructType([
     StructField("comment_id", LongType()),
@@ -66,31 +63,55 @@ def _bad_id(field: Column) -> Column:
 
 
 def _as_string(field: Column) -> Column:
-    """A string field, or a number read as its digits."""
+    """A string field, or a number as text."""
     return F.try_variant_get(field, "$", "string")
 
 
-def with_validation(messages: DataFrame) -> DataFrame:
-    """Adds ``schema_version``, the parsed ``payload`` and ``reason``: null for
-    a valid message, else the first reason that applies."""
-    text = F.col("value").cast("string")
-    payload = F.try_parse_json(text)
-    df = messages.withColumn("schema_version", schema_version("headers")) \
-        .withColumn("payload", payload)
-    p = F.col("payload")
-    cid, uid, txt, cat = (_field(p, n) for n in ("comment_id", "user_id", "text", "created_at"))
-    is_object = p.isNotNull() & F.col("value").cast("string").rlike(r"^\s*\{")
-    ts_text = F.when(F.schema_of_variant(cat) == "STRING", _as_string(cat))
-    good_ts = ts_text.rlike(ISO_DATETIME) & F.try_to_timestamp(
-        F.substring(ts_text, 1, 19), F.lit("yyyy-MM-dd'T'HH:mm:ss")).isNotNull()
-    reason = (
+def _as_written(name: str, text: Column) -> Column:
+    """``text``, read from field ``name`` of the message, with a fractional
+    number in the digits of the message (parsing turns 1.50 into 1.5)."""
+    numbers = F.regexp_extract_all(F.col("value").cast("string"), F.lit(rf'"{name}"\s*:\s*(-?\d[\d.eE+-]*)'), F.lit(1))
+    equal = F.filter(numbers, lambda n: n.try_cast("double") == text.try_cast("double"))
+    return F.when(text.rlike(r"^-?\d+[.eE]"), F.coalesce(F.get(equal, 0), text)).otherwise(text)
+
+
+def _single_value(text: Column) -> Column:
+    """Whether the text is one JSON value with nothing after it.  Parsers stop
+    behind the first value, so the text is read as the only element of an array
+    and as a field of an object: what could end one is an error in the other."""
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    in_object = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(in_array & in_object, F.lit(False))
+
+
+def _reason(payload: Column) -> Column:
+    cid, uid, txt, cat = (_field(payload, n) for n in ("comment_id", "user_id", "text", "created_at"))
+    created = F.when(F.schema_of_variant(cat) == "STRING", _as_string(cat))
+    return (
         F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit(EMPTY_PAYLOAD))
         .when(~F.col("schema_version").isin(*KNOWN_VERSIONS), F.lit(UNKNOWN_VERSION))
-        .when(~is_object | _bad_id(cid) | _bad_id(uid), F.lit(MALFORMED))
+        .when(payload.isNull() | _bad_id(cid) | _bad_id(uid), F.lit(MALFORMED))
         .when(_absent(cid) | _absent(txt) | _absent(cat), F.lit(MISSING_FIELD))
-        .when(~F.coalesce(good_ts, F.lit(False)), F.lit(BAD_TIMESTAMP))
+        .when(events.parse_instant(created).isNull(), F.lit(BAD_TIMESTAMP))
     )
-    return df.withColumn("reason", reason)
+
+
+def with_validation(messages: DataFrame) -> DataFrame:
+    """Adds ``schema_version``, the parsed ``payload`` and ``reason``: null for
+    a valid message, else the first reason that applies.
+
+    A payload must be one JSON object with nothing after it.  An object that
+    repeats a field is malformed, as it doesn't say which value holds."""
+    text = F.col("value").cast("string")
+    payload = F.when(text.rlike(r"^\s*\{") & _single_value(text), F.try_parse_json(text))
+    # Bound in a lambda, the payload is parsed once for all the checks on it,
+    # also where a filter on the reason repeats this expression.
+    checked = F.get(F.transform(F.array(payload), lambda p: F.named_struct(
+        F.lit("payload"), p, F.lit("reason"), _reason(p))), 0)
+    return (messages.withColumn("schema_version", schema_version("headers"))
+            .withColumn("_checked", checked)
+            .withColumns({"payload": F.col("_checked.payload"), "reason": F.col("_checked.reason")})
+            .drop("_checked"))
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:
@@ -119,8 +140,8 @@ def decode_events(valid: DataFrame, newest: bool = False, keep=(), keep_metadata
     cols = [
         F.try_variant_get(p, "$.comment_id", "bigint").alias("comment_id"),
         F.try_variant_get(p, "$.user_id", "bigint").alias("user_id"),
-        _as_string(_field(p, "text")).alias("text"),
-        _as_string(_field(p, "language")).alias("language"),
+        _as_written("text", _as_string(_field(p, "text"))).alias("text"),
+        _as_written("language", _as_string(_field(p, "language"))).alias("language"),
         _as_string(_field(p, "created_at")).alias("created_at"),
     ]
     if keep_metadata:
@@ -130,7 +151,7 @@ def decode_events(valid: DataFrame, newest: bool = False, keep=(), keep_metadata
         pid = _field(p, "parent_id")
         cols += [
             F.when(v2 & _is_integer(pid), F.try_variant_get(pid, "$", "bigint")).alias("parent_id"),
-            F.when(v2, _as_string(_field(p, "platform"))).alias("platform"),
+            F.when(v2, _as_written("platform", _as_string(_field(p, "platform")))).alias("platform"),
         ]
     return valid.select(*keep, *cols)
 
@@ -139,8 +160,11 @@ def decode_compat(messages: DataFrame, keep=()) -> DataFrame:
     """Decodes every message with the first cleaner's fixed schema and no
     validation: a field that does not fit its type is null, unparseable
     payloads give all nulls."""
-    parsed = F.from_json(F.col("value").cast("string"), COMPAT_SCHEMA)
-    return messages.select(*keep, parsed.alias("c")).select(*keep, "c.*")
+    text = F.col("value").cast("string")
+    parsed = F.when(_single_value(text), F.from_json(text, COMPAT_SCHEMA))
+    strings = [f.name for f in COMPAT_SCHEMA if f.dataType == StringType()]
+    return messages.select(*keep, "value", parsed.alias("c")).select(*keep, *[
+        (_as_written(f, F.col("c")[f]) if f in strings else F.col("c")[f]).alias(f) for f in COMPAT_SCHEMA.names])
 
 
 def trace_ids(messages: DataFrame) -> DataFrame:
@@ -163,6 +187,13 @@ def trace_header(trace_id="trace_id") -> Column:
     ).cast("array<struct<key:string,value:binary>>")
 
 
+def traced_headers() -> Column:
+    """The message's headers with ``trace_id`` as their one trace header."""
+    others = F.filter(F.coalesce("headers", F.array().cast("array<struct<key:string,value:binary>>")),
+                      lambda h: ~h["key"].eqNullSafe(F.lit("trace_id")))
+    return F.concat(others, trace_header())
+
+
 def encode_messages(df: DataFrame, key: str = "comment_id", fields=None,
                     timestamps=(), trace_id: str | None = None) -> DataFrame:
     """Keyed messages: ``key`` is the decimal text of the key column and

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quill.functions import events
 from quill.operators import cdc
 from quill.session import scratch_path
 from quill.sources.tables import read_table, stream_table
@@ -26,7 +27,7 @@ def publish_changes(batch: DataFrame, topic_root: str, batch_id: int) -> None:
     batch replaces its own folder."""
     msgs = batch.select(
         F.col("comment_id").cast("string").cast("binary").alias("key"),
-        F.to_json(F.struct(*EVENT_FIELDS)).cast("binary").alias("value"),
+        events.event_json(*EVENT_FIELDS).cast("binary").alias("value"),
         "lsn", "op", *EVENT_FIELDS)
     msgs.repartition(TOPIC_PARTITIONS, "key").sortWithinPartitions("key", "lsn") \
         .write.mode("overwrite").parquet(os.path.join(topic_root, f"batch_id={batch_id}"))
@@ -39,8 +40,8 @@ def append_ingest_stream(feed: DataFrame, topic_root: str, checkpoint: str,
     arrival are dropped by streaming state; the checkpoint makes a restart
     neither lose nor repeat output."""
     positioned = cdc.with_positions(feed).withWatermark("arrived_at", redelivery_window)
-    events = cdc.append_events(positioned)
-    return run_query(events.writeStream.foreachBatch(
+    changes = cdc.append_events(positioned)
+    return run_query(changes.writeStream.foreachBatch(
         lambda batch, batch_id: publish_changes(batch, topic_root, batch_id)), checkpoint, available_now)
 
 

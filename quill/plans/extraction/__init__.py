@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quill.operators import extract
 from quill.session import scratch_path
-from quill.sources.tables import read_table
+from quill.sources.tables import path_exists, read_table
 
 
 def _comments(spark: SparkSession, root: str) -> DataFrame:
@@ -34,11 +34,14 @@ def backfill_shards(spark: SparkSession, root: str) -> DataFrame:
     return extract.backfill_shards(_comments(spark, root), 100_000)
 
 
-def incremental_extract(spark: SparkSession, root: str) -> DataFrame:
-    """Resumes the keyset extractor from its saved cursor and publishes every
-    newer comment; the advanced cursor goes to a durable store in the shared
-    checkpoint folder."""
-    base = scratch_path(spark, "extract")
-    return extract.incremental_extract(
-        _comments(spark, root), read_table(spark, root, "extract_cursors"),
-        os.path.join(base, "raw"), os.path.join(base, "cursors"))
+def incremental_extract(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Resumes the keyset extractor from its newest saved cursor and publishes
+    every newer comment.  Topic and advanced cursor go to ``store``, from which
+    the next run with that folder resumes; without one, each run starts from
+    the table of cursors."""
+    base = store or scratch_path(spark, "extract")
+    cursors = os.path.join(base, "cursors")
+    saves = read_table(spark, root, "extract_cursors")
+    if path_exists(spark, cursors, with_data=True):
+        saves = saves.unionByName(spark.read.parquet(cursors))
+    return extract.incremental_extract(_comments(spark, root), saves, os.path.join(base, "raw"), cursors)

@@ -10,7 +10,7 @@ from quill.operators import results as R
 from quill.operators.clean import clean_comments
 from quill.operators.score import predict
 from quill.session import scratch_path
-from quill.sources.tables import path_exists, read_table
+from quill.sources.tables import newest_version, read_table, version_path
 from quill.streaming.pipelines import clean_and_route
 
 
@@ -104,20 +104,21 @@ def replay_range(spark: SparkSession, root: str, start: str = REPLAY_START, end:
     under ``model_version``: one result per comment, from its latest message
     (by publish time, partition, offset).  The range is a bounded batch read
     (the filter reaches the scan).  Results are upserted on (comment_id,
-    model_version) into a results store, leaving other versions untouched;
-    a rerun changes nothing."""
+    model_version) into the newest table version in ``store_path``, leaving
+    other models' results untouched, and written as the next version.  A rerun
+    finds every result in place and writes nothing."""
     raw = _raw(spark, root).filter(
         (F.col("timestamp") >= F.lit(start).cast("timestamp")) & (F.col("timestamp") < F.lit(end).cast("timestamp")))
     _, _, tasks = clean_and_route(raw, keep=["timestamp", "partition", "offset"])
     latest = tasks.groupBy("comment_id").agg(
         F.max_by("text", F.struct("timestamp", "partition", "offset")).alias("text"))
     scored = predict(latest, model_version)
-    path = store_path or scratch_path(spark, "results-store")
-    store = R.upsert_results(scored)
-    if path_exists(spark, path):
-        existing = spark.read.parquet(path)
-        store = R.upsert_results(scored, existing)
-        path = path.rstrip("/") + "-next"
-    store.write.parquet(path)
-    return spark.read.parquet(path).filter(F.col("model_version") == model_version).select(
+    store = store_path or scratch_path(spark, "results-store")
+    version = newest_version(spark, store)
+    existing = spark.read.parquet(version_path(store, version)) if version else None
+    result = ["comment_id", "model_version", "sentiment", "toxicity"]
+    if existing is None or not scored.join(existing.select(result), result, "left_anti").isEmpty():
+        version += 1
+        R.upsert_results(scored, existing).write.mode("overwrite").parquet(version_path(store, version))
+    return spark.read.parquet(version_path(store, version)).filter(F.col("model_version") == model_version).select(
         "comment_id", "sentiment", "toxicity", "embedding", "model_version")

@@ -66,8 +66,10 @@ def tier_by_age(spark: SparkSession, root: str) -> DataFrame:
     hot, cold = os.path.join(base, "hot"), os.path.join(base, "cold")
     R.write_tiers(R.tier(lake, TIER_AS_OF, 7), hot, cold)
     cols = list(R.LAKE_COLUMNS)
-    return spark.read.parquet(hot).select(*cols).withColumn("tier", F.lit("hot")).unionByName(
-        spark.read.parquet(cold).select(*cols).withColumn("tier", F.lit("cold")))
+    # A tier without rows has no file to take the schema from.
+    tiers = [spark.read.schema(lake.schema).parquet(path).select(*cols).withColumn("tier", F.lit(name))
+             for name, path in (("hot", hot), ("cold", cold))]
+    return tiers[0].unionByName(tiers[1])
 
 
 def results_redelivery_report(spark: SparkSession, root: str) -> DataFrame:

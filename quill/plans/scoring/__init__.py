@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quill.functions import hashing
 from quill.operators import cache, language, score
 from quill.operators.clean import cleaned_source_comments
-from quill.session import scratch_path
+from quill.session import ensure_checkpoint_dir
 from quill.sources.tables import read_table
 
 
@@ -33,9 +35,9 @@ def selective_embed(spark: SparkSession, root: str, fraction: float = 0.1) -> Da
 
 
 def score_with_cache(spark: SparkSession, root: str, cache_path: str | None = None) -> DataFrame:
-    """Scores comments through a per-text result cache (written under the
-    shared checkpoint folder unless ``cache_path`` is given)."""
-    path = cache_path or scratch_path(spark, "score-cache")
+    """Scores comments through a per-text result cache, which later runs reuse.
+    It lies in the shared checkpoint folder unless ``cache_path`` is given."""
+    path = cache_path or os.path.join(ensure_checkpoint_dir(spark), "quill", "score-cache")
     return cache.score_with_cache(_kept(spark, root), path)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quill.operators.score import with_scores
 from quill.session import scratch_path
-from quill.sources.tables import read_table, stream_table
+from quill.sources.tables import stream_table
 from quill.streaming import pipelines as P
 from quill.streaming.topics import read_topic, stream_topic
 
@@ -73,51 +73,43 @@ def dedup_stream(spark: SparkSession, root: str, max_files_per_trigger: int | No
     return spark.read.parquet(os.path.join(base, "sink"))
 
 
-def _ingress(rows: DataFrame) -> DataFrame:
-    return P.windowed_counts(
-        rows, "1 minute", ["key"],
-        [F.count(F.lit(1)).alias("messages"),
-         F.sum(F.coalesce(F.length("value"), F.lit(0))).alias("bytes")],
-        "10 minutes")
-
-
 def topic_ingress_rate(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-minute messages, bytes and distinct keys of the raw topic, computed
-    as a stream whose windows close behind a 10-minute watermark."""
+    as a stream.  Live readers take the windows behind a 10-minute watermark;
+    rows that come later still count."""
     base = scratch_path(spark, "ingress")
     sink = os.path.join(base, "sink")
-    stream = _ingress(stream_table(spark, root, "raw_messages", max_files_per_trigger))
-    query = P.run_query(stream.writeStream.format("parquet").option("path", sink).outputMode("append"),
-                   os.path.join(base, "checkpoint"))
-    _await(query)
-    per_key = P.finish_windows(query, sink, _ingress(read_table(spark, root, "raw_messages")), "1 minute")
-    return per_key.groupBy("window_start").agg(
-        F.sum("messages").alias("messages"), F.sum("bytes").alias("bytes"),
-        F.count("key").alias("distinct_keys"),
-    ).withColumnRenamed("window_start", "minute_start")
-
-
-def _windowed_scores(raw: DataFrame) -> DataFrame:
-    """Ten-minute windows per language of cleaned, scored comments, on
-    publish time; on a stream, emitted once behind a 30-minute watermark."""
+    parts = {"messages": F.count("*"), "bytes": F.sum(F.coalesce(F.length("value"), F.lit(0)))}
+    _await(P.window_parts_stream(stream_table(spark, root, "raw_messages", max_files_per_trigger), "1 minute", ["key"],
+                                 parts, sink, os.path.join(base, "checkpoint")))
+    per_key = P.merge_windows(spark.read.parquet(sink), ["key"], parts)
+    return per_key.groupBy(F.col("window_start").alias("minute_start")).agg(
+        F.sum("messages").alias("messages"), F.sum("bytes").alias("bytes"), F.count("key").alias("distinct_keys"))
+
+
+def score_windows_stream(raw: DataFrame, sink: str, checkpoint: str):
+    """Starts the stream from raw messages to parts of ten-minute windows of
+    scores per language."""
     _, _, tasks = P.clean_and_route(raw, keep=["timestamp"])
-    scored = with_scores(tasks, "text", embed=False)
-    return P.windowed_counts(
-        scored, "10 minutes", ["language"],
-        [F.count(F.lit(1)).alias("comments"), F.avg("sentiment").alias("mean_sentiment"),
-         F.avg("toxicity").alias("mean_toxicity"),
-         F.count_if(F.col("toxicity") >= 0.5).alias("toxic")],
-        "30 minutes")
+    parts = {"comments": F.count("*"), "sentiment_sum": F.sum("sentiment"), "toxicity_sum": F.sum("toxicity"),
+             "toxic": F.count_if(F.col("toxicity") >= 0.5)}
+    return P.window_parts_stream(with_scores(tasks, "text", embed=False), "10 minutes", ["language"], parts, sink, checkpoint)
+
+
+def merged_score_windows(parts: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Comments, mean scores and toxic comments per window and language."""
+    merged = P.merge_windows(parts, ["language"], ["comments", "sentiment_sum", "toxicity_sum", "toxic"], watermark)
+    return merged.select("window_start", "language", "comments",
+                         (F.col("sentiment_sum") / F.col("comments")).alias("mean_sentiment"),
+                         (F.col("toxicity_sum") / F.col("comments")).alias("mean_toxicity"), "toxic")
 
 
 def windowed_scores_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ten-minute sentiment and toxicity aggregates per language, emitted
-    once per window behind a 30-minute watermark."""
+    """Ten-minute sentiment and toxicity aggregates per language.  Live readers
+    take the windows behind a 30-minute watermark; rows that come later still
+    count."""
     base = scratch_path(spark, "windowed-scores")
     sink = os.path.join(base, "sink")
-    stream = _windowed_scores(stream_table(spark, root, "raw_messages", max_files_per_trigger))
-    query = P.run_query(stream.writeStream.format("parquet").option("path", sink).outputMode("append"),
-                        os.path.join(base, "checkpoint"))
-    _await(query)
-    out = P.finish_windows(query, sink, _windowed_scores(read_table(spark, root, "raw_messages")), "10 minutes")
-    return out.select("window_start", "language", "comments", "mean_sentiment", "mean_toxicity", "toxic")
+    _await(score_windows_stream(stream_table(spark, root, "raw_messages", max_files_per_trigger), sink,
+                                os.path.join(base, "checkpoint")))
+    return merged_score_windows(spark.read.parquet(sink))

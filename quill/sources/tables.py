@@ -19,6 +19,18 @@ def path_exists(spark: SparkSession, path: str, with_data: bool = False) -> bool
     return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
 
 
+def version_path(store: str, version: int) -> str:
+    return os.path.join(store, f"version={version}")
+
+
+def newest_version(spark: SparkSession, store: str) -> int:
+    """Number of the newest completely written ``version=N`` table in
+    ``store``; 0 if there is none."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(store, "version=*", "_SUCCESS"))
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return max((int(st.getPath().getParent().getName().partition("=")[2]) for st in found or ()), default=0)
+
+
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 

@@ -15,7 +15,6 @@ from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, St
 from quill.operators import messages as M
 from quill.operators.clean import clean_comments
 from quill.operators.score import MODEL_VERSION, predict
-from quill.sources.tables import path_exists
 from quill.streaming.topics import write_batch
 
 CLEANED_FIELDS = ("comment_id", "user_id", "text", "language", "created_at")
@@ -60,7 +59,7 @@ def clean_and_route_stream(raw: DataFrame, sink_root: str, checkpoint: str,
         tasks = None
         try:
             dead = validated.filter(F.col("reason").isNotNull())
-            dead.select("key", "value", "headers", "partition", "offset",
+            dead.select("key", "value", M.traced_headers().alias("headers"), "partition", "offset",
                         F.col("timestamp").alias("published_at"), "trace_id", "reason") \
                 .write.mode("overwrite").parquet(os.path.join(sink_root, "dead", f"batch_id={batch_id}"))
             valid = validated.filter(F.col("reason").isNull())
@@ -84,12 +83,12 @@ CLEANED_SCHEMA = StructType([StructField("comment_id", LongType()), StructField(
                              StructField("text", StringType())])
 
 
-def decode_tasks(messages: DataFrame) -> DataFrame:
+def decode_tasks(messages: DataFrame, keep=()) -> DataFrame:
     """Inference items (comment_id, text) from task messages, with the
-    message's trace id when it has one."""
+    message's trace id when it has one.  Message columns in ``keep`` are carried."""
     parsed = F.from_json(F.col("value").cast("string"), TASK_SCHEMA)
     trace = M.header("headers", "trace_id") if "headers" in messages.columns else F.lit(None).cast("string")
-    return messages.select(parsed.alias("t"), trace.alias("trace_id")).select("t.*", "trace_id")
+    return messages.select(*keep, parsed.alias("t"), trace.alias("trace_id")).select(*keep, "t.*", "trace_id")
 
 
 def score_stream(tasks: DataFrame, sink_root: str, checkpoint: str,
@@ -99,7 +98,8 @@ def score_stream(tasks: DataFrame, sink_root: str, checkpoint: str,
     ``results`` topic under ``sink_root``, keyed by decimal comment_id with
     ``processed_at`` as ISO text.  Each micro-batch gets one processing time;
     the embedding runs in Arrow batches of ``batch_size`` tasks, which never
-    changes a score.  Offsets are committed by the checkpoint only after the
+    changes a score.  Tasks without an id or text go to the ``dead`` topic.
+    Offsets are committed by the checkpoint only after the
     batch's results are written, and a failed write fails the batch."""
     arrow_batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
@@ -109,7 +109,11 @@ def score_stream(tasks: DataFrame, sink_root: str, checkpoint: str,
         conf.set(arrow_batch, str(batch_size))
         try:
             now = dt.datetime.now(dt.timezone.utc)
-            results = predict(decode_tasks(batch), model_version, processed_at=now, keep=("trace_id",))
+            scorable = F.col("comment_id").isNotNull() & F.col("text").isNotNull()
+            tasks = decode_tasks(batch, keep=["key", "value", "headers"] if "headers" in batch.columns else ["key", "value"])
+            tasks.where(~scorable).drop("comment_id", "text").withColumn("reason", F.lit(M.MISSING_FIELD)) \
+                .write.mode("overwrite").parquet(os.path.join(sink_root, "dead", f"batch_id={batch_id}"))
+            results = predict(tasks.where(scorable), model_version, processed_at=now, keep=("trace_id",))
             write_batch(M.encode_messages(results, fields=RESULT_FIELDS, timestamps=("processed_at",),
                                           trace_id="trace_id"),
                         os.path.join(sink_root, "results"), batch_id)
@@ -177,7 +181,9 @@ def _keep_spaced(delay: pd.Timedelta):
             else:
                 keep.append(False)
         state.update((last.to_pydatetime(),))
-        state.setTimeoutTimestamp(int((last + delay).value // 1_000_000))
+        # A late row may lie so far back that its state could expire at once.
+        expiry = int((last + delay).value // 1_000_000)
+        state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
         kept = rows[keep]
         if len(kept):
             yield kept[["partition", "offset", "timestamp", "key"]]
@@ -189,7 +195,7 @@ def dedup_messages(raw: DataFrame, delay: str = "1 hour") -> DataFrame:
     """Drops redelivered messages (same key and value, nulls equal) that
     arrive within ``delay`` of the last kept copy, by publish time.  Works on
     batch and streaming input; on a stream, state is bounded by a ``delay``
-    watermark on publish time."""
+    watermark on publish time, and rows behind it are dropped."""
     td = pd.Timedelta(delay)
     grouped = raw.select(
         "partition", "offset", "timestamp", "key",
@@ -211,27 +217,31 @@ def dedup_stream(raw: DataFrame, sink: str, checkpoint: str, delay: str = "1 hou
                 checkpoint, available_now)
 
 
-def windowed_counts(rows: DataFrame, width: str, by, aggs, watermark: str | None) -> DataFrame:
-    """Tumbling windows of the publish ``timestamp``, aligned to the epoch,
-    grouped further by ``by``.  On a stream a watermark bounds the state and
-    each window is emitted once, when the watermark passes its end."""
-    if rows.isStreaming and watermark:
-        rows = rows.withWatermark("timestamp", watermark)
-    return rows.groupBy(F.window("timestamp", width).alias("w"), *by).agg(*aggs) \
-        .withColumn("window_start", F.col("w.start")).drop("w")
-
-
-def finish_windows(query, sink: str, tail: DataFrame, width: str) -> DataFrame:
-    """After a stream stops at the end of its input: the windows it emitted,
-    plus the windows its watermark had not yet closed, computed in one batch
-    over the tail of the input (``tail`` is the same windowed aggregation as
-    the stream, over a batch read of the source)."""
-    spark = tail.sparkSession
-    progress = query.lastProgress or {}
-    wm = (progress.get("eventTime") or {}).get("watermark")
-    emitted = spark.read.parquet(sink) if path_exists(spark, sink, with_data=True) else None
-    if wm is None or emitted is None:
-        return tail
-    cut = F.to_timestamp(F.lit(wm))
-    open_windows = tail.filter(F.col("window_start") + F.expr(f"INTERVAL {width}") > cut)
-    return emitted.unionByName(open_windows)
+def window_parts_stream(rows: DataFrame, width: str, by, parts: dict, sink: str, checkpoint: str,
+                        available_now: bool = True):
+    """Streams tumbling windows of the publish ``timestamp``, aligned to the
+    epoch and grouped further by ``by``.
+
+    Each micro-batch writes its own part of every window it has rows for, by
+    the aggregates in ``parts``, which must add up (counts and sums).  So a row
+    counts however late it comes, no state is held, and a replayed batch
+    replaces its own parts."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy(F.window("timestamp", width).alias("w"), *by).agg(
+            *[part.alias(name) for name, part in parts.items()], F.max("timestamp").alias("newest")) \
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *by, *parts, "newest") \
+            .write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
+
+    return run_query(rows.writeStream.foreachBatch(process), checkpoint, available_now)
+
+
+def merge_windows(parts: DataFrame, by, names, watermark: str | None = None) -> DataFrame:
+    """One row per window and group from the parts that the batches wrote.
+    While the stream runs, ``watermark`` holds back the windows that end after
+    the newest publish time less this delay; at the end of the input all are
+    complete."""
+    if watermark:
+        newest = parts.select(F.max("newest")).scalar()
+        parts = parts.where(F.col("window_end") <= newest - F.expr(f"INTERVAL {watermark}"))
+    return parts.groupBy("window_start", *by).agg(*[F.sum(name).alias(name) for name in names])

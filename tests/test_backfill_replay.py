@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from quill.operators import extract
 from quill.operators import results as R
-from quill.plans import messages
-from quill.sources.tables import read_table
+from quill.plans import extraction, messages, results
+from quill.sources.tables import newest_version, read_table, version_path
 
 
 def test_shards_publish_independently(spark, sf001, tmp_path):
@@ -36,12 +36,26 @@ def _files(root):
 def test_replay_keeps_other_versions_and_is_rerun_safe(spark, sf001, tmp_path):
     store = str(tmp_path / "store")
     feed = R.parse_results(read_table(spark, sf001, "results_feed"))
-    R.upsert_results(feed).write.parquet(store)
+    R.upsert_results(feed).write.parquet(version_path(store, 1))
     first = messages.replay_range(spark, sf001, store_path=store)
-    written = spark.read.parquet(store + "-next")
+    written = spark.read.parquet(version_path(store, 2))
     others = written.filter(F.col("model_version") != "v1.0.1")
     assert others.count() == R.upsert_results(feed).count()
     assert written.filter(F.col("model_version") == "v1.0.1").count() == first.count()
     assert first.select("comment_id").distinct().count() == first.count()
-    again = messages.replay_range(spark, str(sf001), store_path=store + "-next")
-    assert again.count() == first.count()
+    for _ in range(2):
+        again = messages.replay_range(spark, str(sf001), store_path=store)
+        assert again.count() == first.count()
+        assert newest_version(spark, store) == 2
+
+
+def test_extractor_resumes_from_its_store(spark, sf001, tmp_path):
+    store = str(tmp_path / "extract")
+    assert extraction.incremental_extract(spark, sf001, store).count() > 0
+    assert extraction.incremental_extract(spark, sf001, store).count() == 0
+
+
+def test_an_empty_tier_reads_back(spark, sf001, monkeypatch):
+    monkeypatch.setattr(results, "TIER_AS_OF", "2036-03-01")
+    tiers = [r.tier for r in results.tier_by_age(spark, sf001).select("tier").distinct().collect()]
+    assert tiers == ["cold"]

@@ -4,15 +4,16 @@ micro-batch, so the watermark advances between batches."""
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from compare import assert_same_rows, duck
 from quill.plans import streams
 from quill.plans.catalog import reference_sql
 
 
-def _split_topic(src_root: str, dst_root: str, parts: int = 6) -> None:
-    """Writes raw_messages as a folder of files in publish-time order."""
-    table = pq.read_table(os.path.join(src_root, "raw_messages.parquet")).sort_by("timestamp")
+def _split_topic(src_root: str, dst_root: str, parts: int = 6, order: str = "timestamp") -> None:
+    """Writes raw_messages as a folder of files, by default in publish-time order."""
+    table = pq.read_table(os.path.join(src_root, "raw_messages.parquet")).sort_by(order)
     folder = os.path.join(dst_root, "raw_messages.parquet")
     os.makedirs(folder)
     step = -(-table.num_rows // parts)
@@ -20,10 +21,12 @@ def _split_topic(src_root: str, dst_root: str, parts: int = 6) -> None:
         pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i:03d}.parquet"))
 
 
-def test_windowed_streams_over_many_batches(spark, sf001, tmp_path):
+@pytest.mark.parametrize("order", ["timestamp", "partition"])
+def test_windowed_streams_over_many_batches(spark, sf001, tmp_path, order):
+    """Files by topic partition bring most rows behind any watermark."""
     root = str(tmp_path / "tables")
     os.makedirs(root)
-    _split_topic(sf001, root)
+    _split_topic(sf001, root, order=order)
     sql = reference_sql()
     con = duck(sf001)
     for name, job in (("topic_ingress_rate", streams.topic_ingress_rate),
@@ -48,3 +51,11 @@ def test_dedup_state_carries_across_batches(spark, sf001, tmp_path):
     raw = pd.read_parquet(os.path.join(sf001, "raw_messages.parquet"))
     assert set(zip(got["partition"], got["offset"])) == _greedy_dedup(raw)
     assert len(got) == len(set(zip(got["partition"], got["offset"])))
+
+
+def test_late_rows_do_not_stop_deduplication(spark, sf001, tmp_path):
+    root = str(tmp_path / "tables")
+    os.makedirs(root)
+    _split_topic(sf001, root, order="partition")
+    got = streams.dedup_stream(spark, root, max_files_per_trigger=1)
+    assert got.count() == got.select("partition", "offset").distinct().count() > 0

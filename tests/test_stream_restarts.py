@@ -4,7 +4,6 @@
 from quill.plans import cdc as cdc_jobs
 from quill.plans import streams
 from quill.sources.tables import read_table, stream_table
-from quill.streaming import pipelines as P
 
 
 def test_change_feed_ingest_restart(spark, sf001, tmp_path):
@@ -21,8 +20,10 @@ def test_change_feed_ingest_restart(spark, sf001, tmp_path):
 def test_windowed_scores_restart(spark, sf001, tmp_path):
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
     for _ in range(2):
-        agg = streams._windowed_scores(stream_table(spark, sf001, "raw_messages"))
-        P.run_query(agg.writeStream.format("parquet").option("path", sink).outputMode("append"), ckpt) \
-            .awaitTermination()
-    out = spark.read.parquet(sink)
-    assert out.count() == out.select("window_start", "language").distinct().count() > 0
+        streams.score_windows_stream(stream_table(spark, sf001, "raw_messages"), sink, ckpt).awaitTermination()
+    parts = spark.read.parquet(sink)
+    assert parts.select("batch_id").distinct().count() == 1
+    assert parts.count() == parts.select("window_start", "language").distinct().count() > 0
+    every = streams.merged_score_windows(parts)
+    closed = streams.merged_score_windows(parts, "30 minutes")
+    assert every.count() == parts.count() > closed.count() > 0
