@@ -66,7 +66,9 @@ def entities(text: str | None) -> list[tuple[str, str, re.Match]]:
 
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
-    """The replacement of a value, of the same length except for names and addresses."""
+    """The replacement of a value, of the same length except for names and addresses.
+
+    Later attempts make it longer, so a free one is found however many values there are."""
     blocks = (hmac.new(key, f"{kind}\n{value}\n{attempt}\n{i}".encode(), hashlib.sha256).digest() for i in count())
     draws = (byte for block in blocks for byte in block)
 
@@ -86,20 +88,21 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
     if kind == "email":
         name, _, domain = value.rpartition("@")
         host, _, top = domain.rpartition(".")
-        return f"{like(name)}@{like(host)}.{top}"
+        return f"{like(name + 'a' * (attempt // 2))}@{like(host)}.{top}"
     if kind == "name":
         title, *names = value.split(" ")
         group = TITLE_OF[title.rstrip(".")]
         given = GIVEN_NAMES[group]
+        names[-1] += names[-1][-1].lower() * attempt
         return " ".join([title, given[draw(len(given))], *[like(n) for n in names[1:]]] if len(names) > 1
                         else [title, like(names[0])])
-    return like(value)
+    return like(value + "0" * (attempt // 4))
 
 
 def _in_format(original: str, kind: str, replacement: str) -> str:
     if kind in ("phone", "number"):
         digits = iter(replacement)
-        return re.sub(r"\d", lambda _: next(digits), original)
+        return re.sub(r"\d", lambda _: next(digits), original) + "".join(digits)
     return replacement.upper() if original.isupper() and kind in ("email", "secret") else replacement
 
 

@@ -95,3 +95,12 @@ def test_surrogates_keep_type_and_identity(spark):
     first, second = surrogates.entities(got[1].text), surrogates.entities(got[2].text)
     assert [e[0] for e in first] == ["name", "email", "phone"] and first[1][1] == second[0][1] != "j.doe@mail.example"
     assert got[3].text == "clean"
+
+
+def test_more_initials_than_free_letters_get_surrogates(spark):
+    # Made-up names.
+    rows = [("name", f"Mr {letter}", 0) for letter in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
+    made = {surrogates.surrogate(b"key", kind, value, attempt=3) for kind, value, _ in rows}
+    assert all(len(name) > len("Mr A") for name in made)
+    chosen = surrogates.choose_surrogates(spark.createDataFrame([r[:2] for r in rows], surrogates.ENTITY), b"key").collect()
+    assert len({r.surrogate for r in chosen} - {r.value for r in chosen}) == len(rows)
