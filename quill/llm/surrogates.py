@@ -1,10 +1,13 @@
 """Replacing personal data by surrogates.
 
 Detected entities get keyed replacements of the same type, script and format:
-digits stay digits, letters stay letters of their case, names keep the gender
-that their title tells.  One table of all distinct entities decides each
+digits stay digits, letters stay letters of their case, given names keep the
+gender that their title tells.  One table of all distinct entities decides each
 surrogate once, so an entity reads the same wherever it occurs.  Surrogates
 that collide with each other or with a real entity are drawn again.
+
+Each word of a name is an entity of its own, whatever title stands before it, so
+'Mr Smith', 'Mr. John Smith' and a later 'Smith' still read as one person.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ TITLES = {
     ("latin", "f"): ["Mrs", "Ms", "Miss", "Frau", "Madame", "Señora"],
     ("cyrillic", "m"): ["Господин"],
     ("cyrillic", "f"): ["Госпожа"],
+    ("latin", ""): ["Dr", "Prof", "Professor", "Doctor", "Doktor"],
+    ("cyrillic", ""): ["Доктор", "Профессор"],
 }
 GIVEN_NAMES = {
     ("latin", "m"): ["Adam", "Bruno", "Carl", "David", "Emil", "Felix", "Hugo", "Leon", "Martin", "Oscar", "Paul", "Simon"],
@@ -35,34 +40,94 @@ GIVEN_NAMES = {
     ("cyrillic", "m"): ["Антон", "Борис", "Иван", "Олег", "Павел", "Юрий"],
     ("cyrillic", "f"): ["Анна", "Вера", "Елена", "Ирина", "Мария", "Ольга"],
 }
+for script in ("latin", "cyrillic"):
+    GIVEN_NAMES[script, ""] = GIVEN_NAMES[script, "m"] + GIVEN_NAMES[script, "f"]
 TITLE_OF = {title: key for key, titles in TITLES.items() for title in titles}
 ANY_TITLE = "|".join(TITLE_OF)
+CAPITAL = "[" + "".join(c for c in map(chr, range(0x530)) if c.isupper()) + "]"
+REST = r"(?:[\w-]|['’](?!s\b))*"  # of a word, without a possessive ending
+# Capitalised words that begin sentences; beside a name they are no part of it.
+OPENERS = ("A After All Although An And As At Because Before But By For From Had Has He Her His How However If In Is It "
+           "Its My No Not Now Of On Or Our She So That The Their Then There They This To Was We What When Where Which "
+           "While Who Why With Yes Yet You Your Aber Als Und Der Die Das Er Sie Wenn El La Los Las Y Pero Cuando Le Les "
+           "Et Mais Quand И А Но Он Она Они Когда Если В На").split()
+NO_OPENER = rf"(?!(?:{'|'.join(OPENERS)})\b)"
+FURTHER = rf"(?: (?:(?:van|von|de|der|den|del|di|da|la|bin|al) )*{NO_OPENER}(?:{CAPITAL}\.(?= ?{CAPITAL})|{CAPITAL}{REST}))"
+# A title for both genders is also a common noun, so a word in small letters after it is no name.
+TITLE_RUN = (rf"(?:(?:{'|'.join(t for t, g in TITLE_OF.items() if g[1])})(?:\. ?| )"
+             rf"|(?:{'|'.join(t for t, g in TITLE_OF.items() if not g[1])})(?:\. ?| )(?![a-zß-ÿа-яё]){NO_OPENER})+")
 PATTERN = re.compile(
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<secret>(?<![0-9A-Za-z])[0-9a-fA-F]{32,128}(?![0-9A-Za-z]))"
     r"|(?P<address>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d))"
     r"|(?P<phone>(?<!\w)\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\w))"
     r"|(?P<number>(?<!\w)\d(?:[ -]?\d){8,18}(?!\w))"
-    rf"|(?P<name>(?<!\w)(?:{ANY_TITLE})\.? [^\W\d_][\w'-]*(?: [A-ZÀ-ÞА-Я][\w'-]*)?)")
+    rf"|(?P<name>(?<!\w){TITLE_RUN}(?:(?:{CAPITAL}\. ?)+{CAPITAL}{REST}|[^\W\d_]{REST}){FURTHER}{{0,3}})")
+TITLED = re.compile(TITLE_RUN)
+NAME_WORD = re.compile(rf"(?<!\w)(?!(?:van|von|de|der|den|del|di|da|la|bin|al) )[^\W\d_]{REST}")
 HINT = re.compile(rf"[@\d]|{ANY_TITLE}")  # texts without any have no entity
 ENTITY = "kind string, value string"
 ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
              "абвгдежзиклмнопрстуфхцчшыэюя", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЫЭЮЯ"]
 
 
-def entities(text: str | None) -> list[tuple[str, str, re.Match]]:
-    """(kind, value, match) in order; spellings of one entity share a value."""
+def _name_words(text: str, titled: list[re.Match]) -> list[tuple[str, str, int, int]]:
+    """The words of all names in a text with titled ones: those after titles
+    and every other mention.  A surname has kind ``name``, a given name
+    ``given`` with script and gender, an initial ``initial``."""
+    found, kinds, surnames = {}, {}, set()
+    for match in titled:
+        title = TITLED.match(match.group())
+        groups = [TITLE_OF[t] for t in re.findall(r"\w+", title.group())]
+        group = max(groups, key=lambda g: g[1])
+        words = list(NAME_WORD.finditer(text, match.start() + title.end(), match.end()))
+        for word in words:
+            value, last = word.group().lower(), word is words[-1]
+            kind = "name" if last else "initial" if len(value) == 1 else " ".join(["given", *group]).strip()
+            found[word.span()] = None
+            if last:
+                surnames.add(word.group())
+            if kind != "initial" and (len(kind) > len(kinds.get(value, "")) or last):
+                kinds[value] = kind
+    # Initials and given names before a surname that has no title there.  A word
+    # that the text also has in small letters is taken for an ordinary one.
+    plain = set(re.findall(r"\w+", text))
+    before = (rf"(?<!\w)((?:{NO_OPENER}(?!(?:{ANY_TITLE})\b){CAPITAL}(?:\. ?|{REST} )){{1,3}})"
+              rf"(?:{'|'.join(map(re.escape, sorted(surnames)))})(?!\w)")
+    for match in re.finditer(before, text):
+        for word in NAME_WORD.finditer(text, match.start(1), match.end(1)):
+            value = word.group().lower()
+            if len(value) == 1:
+                found[word.span()] = None
+            elif value not in plain:
+                kinds.setdefault(value, "given cyrillic" if "Ѐ" <= value[0] else "given latin")
+    known = "|".join(re.escape(w) for w in sorted(kinds, key=len, reverse=True) if len(w) > 1)
+    if known:
+        found |= {m.span(): None for m in re.finditer(rf"(?<!\w)(?:{known})(?!\w)", text, re.IGNORECASE)
+                  if m.group()[0].isupper()}
+    return [(kinds.get(value, "initial"), value, *span) for span in found for value in [text[slice(*span)].lower()]]
+
+
+def entities(text: str | None) -> list[tuple[str, str, int, int]]:
+    """(kind, value, start, end) in order; spellings of one entity share a value."""
     if not text or not HINT.search(text):
         return []
-    found = []
+    found, titled = [], []
     for match in PATTERN.finditer(text):
         kind, value = match.lastgroup, match.group()
-        if kind in ("phone", "number"):
-            value = re.sub(r"\D", "", value)
-        elif kind != "name":
-            value = value.lower()
-        found.append((kind, value, match))
-    return found
+        if kind == "name":
+            titled.append(match)
+            continue
+        value = re.sub(r"\D", "", value) if kind in ("phone", "number") else value.lower()
+        found.append((kind, value, *match.span()))
+    if not titled:
+        return found
+    apart, at = [], 0
+    for entity in sorted(found + _name_words(text, titled), key=lambda e: (e[2], -e[3])):
+        if entity[2] >= at:
+            apart.append(entity)
+            at = entity[3]
+    return apart
 
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
@@ -89,13 +154,12 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
         name, _, domain = value.rpartition("@")
         host, _, top = domain.rpartition(".")
         return f"{like(name + 'a' * (attempt // 2))}@{like(host)}.{top}"
-    if kind == "name":
-        title, *names = value.split(" ")
-        group = TITLE_OF[title.rstrip(".")]
-        given = GIVEN_NAMES[group]
-        names[-1] += names[-1][-1].lower() * attempt
-        return " ".join([title, given[draw(len(given))], *[like(n) for n in names[1:]]] if len(names) > 1
-                        else [title, like(names[0])])
+    if kind.startswith("given"):
+        script, gender = (kind.split(" ") + [""])[1:3]
+        names = GIVEN_NAMES[script, gender]
+        return "-".join(names[draw(len(names))] for _ in range(attempt + 1)).lower()
+    if kind in ("name", "initial"):
+        return like(value + value[-1] * attempt)
     return like(value + "0" * (attempt // 4))
 
 
@@ -103,9 +167,18 @@ def _in_format(original: str, kind: str, replacement: str) -> str:
     if kind in ("phone", "number"):
         digits = iter(replacement)
         return re.sub(r"\d", lambda _: next(digits), original) + "".join(digits)
+    if kind.startswith(("name", "given", "initial")):
+        return (replacement.upper() if original.isupper() and len(original) > 1
+                else replacement.title() if original[0].isupper() else replacement)
     return replacement.upper() if original.isupper() and kind in ("email", "secret") else replacement
 
 
+def _initial(value: str, known: dict[tuple[str, str], str], key: bytes) -> str:
+    """That of the surrogate for a given name in the same text, else a drawn one."""
+    return next((new[0] for (kind, name), new in sorted(known.items()) if kind.startswith("given") and name[0] == value),
+                surrogate(key, "initial", value, 0))
+
+
 def _draw_all(found: DataFrame, key: bytes) -> DataFrame:
     """Surrogates for rows (``kind``, ``value``, ``attempt``)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +209,8 @@ def choose_surrogates(distinct: DataFrame, key: bytes) -> DataFrame:
 
 def replace_personal_data(docs: DataFrame, key: bytes, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Replaces e-mail and network addresses, phone, card and other long
-    numbers, hexadecimal secrets and titled names in ``text``.
+    numbers, hexadecimal secrets and names in ``text``.  A name is found by a
+    title before it, and then wherever else the same text mentions it.
 
     The same ``key`` gives the same surrogates for the same corpus.  ``n_replaced``
     is added, or replaces a column of that name.  Null texts stay null.  Rows
@@ -149,7 +223,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, doc_id: str = "doc_id", t
         for batch in batches:
             keys = batch["row_key"].to_pylist()
             found = [(k, kind, value) for k, t in zip(keys, batch["text"].to_pylist())
-                     for kind, value in dict.fromkeys(e[:2] for e in entities(t))]
+                     for kind, value in dict.fromkeys(e[:2] for e in entities(t)) if kind != "initial"]
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in
                                               enumerate([pa.int64(), pa.string(), pa.string()])], ["row_key", "kind", "value"])
 
@@ -164,9 +238,10 @@ def replace_personal_data(docs: DataFrame, key: bytes, doc_id: str = "doc_id", t
                 for t, pairs in zip(rows["text"].to_pylist(), rows["pairs"].to_pylist()):
                     known = {(p["kind"], p["value"]): p["surrogate"] for p in pairs}
                     parts, at, found = [], 0, entities(t)
-                    for kind, value, match in found:
-                        parts += [t[at:match.start()], _in_format(match.group(), kind, known[kind, value])]
-                        at = match.end()
+                    for kind, value, start, end in found:
+                        new = _initial(value, known, key) if kind == "initial" else known[kind, value]
+                        parts += [t[at:start], _in_format(t[start:end], kind, new)]
+                        at = end
                     texts.append("".join([*parts, t[at:]]))
                     counts.append(len(found))
                 yield pa.RecordBatch.from_arrays([rows["row"], pa.array(texts, pa.string()), pa.array(counts, pa.int32())],

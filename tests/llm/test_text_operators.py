@@ -99,8 +99,21 @@ def test_surrogates_keep_type_and_identity(spark):
 
 def test_more_initials_than_free_letters_get_surrogates(spark):
     # Made-up names.
-    rows = [("name", f"Mr {letter}", 0) for letter in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
-    made = {surrogates.surrogate(b"key", kind, value, attempt=3) for kind, value, _ in rows}
-    assert all(len(name) > len("Mr A") for name in made)
-    chosen = surrogates.choose_surrogates(spark.createDataFrame([r[:2] for r in rows], surrogates.ENTITY), b"key").collect()
+    rows = [("name", letter) for letter in "abcdefghijklmnopqrstuvwxyz"]
+    chosen = surrogates.choose_surrogates(spark.createDataFrame(rows, surrogates.ENTITY), b"key").collect()
     assert len({r.surrogate for r in chosen} - {r.value for r in chosen}) == len(rows)
+
+
+def test_one_person_reads_as_one_however_named(spark):
+    # Made-up names.
+    texts = ["Mr Smith met Mr. John Smith. Later, Smith's friend J. Smith left, and John stayed.", "Mr. J. Smith came.",
+             "Prof. Dr. Ada Miller spoke. Yesterday Mrs Ada Miller won.", "The Doctor said so."]
+    got = {r.doc_id: r.text for r in surrogates.replace_personal_data(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), b"key").collect()}
+    assert not any(name in text for text in got.values() for name in ("Smith", "John", "Ada", "Miller"))
+    surname, given = got[0].split()[1], got[0].split()[4]
+    assert got[0] == (f"Mr {surname} met Mr. {given} {surname}. Later, {surname}'s friend {given[0]}. {surname} left, "
+                      f"and {given} stayed.")
+    assert got[1].endswith(f". {surname} came.")
+    ada, miller = got[2].split()[2:4]
+    assert got[2] == f"Prof. Dr. {ada} {miller} spoke. Yesterday Mrs {ada} {miller} won." and got[3] == texts[3]
