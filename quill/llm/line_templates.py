@@ -28,20 +28,26 @@ def _token_count(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, key: Column, text: str, depth: int, least_tokens: int) -> DataFrame:
-    """One row per line of enough tokens.  ``origin`` stands for the document
-    in counts: copies and near copies share it, as they share the line with the
-    smallest (or, for that line itself, the largest) hash."""
+    """One row per line of enough tokens.  ``origin`` stands for the document in
+    counts: the smallest and the largest hash among its other lines.  Copies
+    share both and near copies mostly do, while one line that different
+    documents share can't be both."""
     lines = F.split(F.col(text), "\n")
-    ends = bound(F.transform(lines, lambda line: F.xxhash64(F.trim(line))),
-                 lambda all_: record(low=F.array_min(all_), high=F.array_max(all_)))
+    hashes = F.transform(F.filter(F.transform(lines, lambda line: F.trim(line)), lambda line: line != ""),
+                         lambda line: F.xxhash64(line))
+    ends = bound(F.array_sort(F.array_distinct(hashes)), lambda all_: record(
+        low=F.get(all_, F.lit(0)), second=F.get(all_, F.lit(1)),
+        last_but_one=F.get(all_, F.size(all_) - 2), high=F.get(all_, F.size(all_) - 1)))
     # Whole-text values come first; beside posexplode they would be computed for every line.
     rows = docs.select(key.alias("row_key"), ends.alias("ends"), lines.alias("lines"))
-    rows = rows.select("row_key", "ends", F.posexplode("lines").alias("at", "raw")).select("row_key", "at", "ends", F.trim("raw").alias("line")).where(
+    rows = rows.select("row_key", "ends", F.posexplode("lines").alias("at", "raw")).select(
+        "row_key", "at", "ends", F.trim("raw").alias("line")).where(
         (F.col("line") != "") & (_token_count(F.col("line")) >= least_tokens))
     rows = rows.withColumn("line_hash", F.xxhash64("line"))
+    low = F.when(F.col("ends.low") == F.col("line_hash"), F.col("ends.second")).otherwise(F.col("ends.low"))
+    high = F.when(F.col("ends.high") == F.col("line_hash"), F.col("ends.last_but_one")).otherwise(F.col("ends.high"))
     return rows.select("row_key", "at", "line", "line_hash", _leaf(F.col("line"), depth).alias("leaf"),
-                       F.when(F.col("ends.low") == F.col("line_hash"), F.col("ends.high"))
-                       .otherwise(F.col("ends.low")).alias("origin"))
+                       F.xxhash64(low, high).alias("origin"))
 
 
 def _templates(lines: DataFrame, least_documents: int, constant_share: float) -> DataFrame:
@@ -72,9 +78,8 @@ def drop_template_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
 
     Copies and near copies of one document count once, so their text stays for
     document-level deduplication.  A template needs ``constant_share`` of its
-    tokens constant.  Lines with fewer than ``least_tokens`` tokens stay.  Null
-    texts stay null with counts of 0; a text may become empty.  Equal rows are
-    treated alike; existing columns named like the counts are replaced.
+    tokens constant.  Lines with fewer than ``least_tokens`` tokens stay.  Null texts stay null with counts of 0; a text may become empty.  Equal
+    rows are treated alike; existing columns named like the counts are replaced.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     key = F.xxhash64(doc_id, text)

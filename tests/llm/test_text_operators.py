@@ -117,3 +117,12 @@ def test_one_person_reads_as_one_however_named(spark):
     assert got[1].endswith(f". {surname} came.")
     ada, miller = got[2].split()[2:4]
     assert got[2] == f"Prof. Dr. {ada} {miller} spoke. Yesterday Mrs {ada} {miller} won." and got[3] == texts[3]
+
+
+def test_footer_goes_from_documents_with_blank_lines_and_a_shared_header(spark):
+    for trial in range(3):
+        ends = f"All pages of volume{'x' * trial} begin here", f"Printed by the press{'x' * trial} of the town"
+        own = [[f"{w}{'abcdefgh'[i]} {i} {w} tells its story" for w in ("one", "two", "six")] for i in range(5)]
+        texts = ["\n".join([ends[0], "", *lines, "", ends[1]]) for lines in own]
+        got = line_templates.drop_template_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+        assert {r.doc_id: r.text for r in got.collect()} == {i: "\n".join(["", *own[i], ""]) for i in range(5)}
