@@ -27,8 +27,8 @@ def _token_count(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
-def _lines(docs: DataFrame, key: Column, text: str, depth: int, least_tokens: int) -> DataFrame:
-    """One row per line of enough tokens.  ``origin`` stands for the document in
+def _lines(docs: DataFrame, key: Column, text: str, depth: int) -> DataFrame:
+    """One row per line that isn't blank.  ``origin`` stands for the document in
     counts: the smallest and the largest hash among its other lines.  Copies
     share both and near copies mostly do, while one line that different
     documents share can't be both."""
@@ -41,8 +41,7 @@ def _lines(docs: DataFrame, key: Column, text: str, depth: int, least_tokens: in
     # Whole-text values come first; beside posexplode they would be computed for every line.
     rows = docs.select(key.alias("row_key"), ends.alias("ends"), lines.alias("lines"))
     rows = rows.select("row_key", "ends", F.posexplode("lines").alias("at", "raw")).select(
-        "row_key", "at", "ends", F.trim("raw").alias("line")).where(
-        (F.col("line") != "") & (_token_count(F.col("line")) >= least_tokens))
+        "row_key", "at", "ends", F.trim("raw").alias("line")).where(F.col("line") != "")
     rows = rows.withColumn("line_hash", F.xxhash64("line"))
     low = F.when(F.col("ends.low") == F.col("line_hash"), F.col("ends.second")).otherwise(F.col("ends.low"))
     high = F.when(F.col("ends.high") == F.col("line_hash"), F.col("ends.last_but_one")).otherwise(F.col("ends.high"))
@@ -72,18 +71,19 @@ def _templates(lines: DataFrame, least_documents: int, constant_share: float) ->
 
 
 def drop_template_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", depth: int = 3,
-                        least_tokens: int = 3, least_documents: int = 5, constant_share: float = 0.7) -> DataFrame:
+                        least_documents: int = 5, constant_share: float = 0.7) -> DataFrame:
     """Drops every line whose template at least ``least_documents`` documents
     have, and adds ``n_lines`` and ``n_dropped``.
 
     Copies and near copies of one document count once, so their text stays for
     document-level deduplication.  A template needs ``constant_share`` of its
-    tokens constant.  Lines with fewer than ``least_tokens`` tokens stay.  Null texts stay null with counts of 0; a text may become empty.  Equal
+    tokens constant, which in lines of up to three tokens means all.  Blank lines
+    stay.  Null texts stay null with counts of 0; a text may become empty.  Equal
     rows are treated alike; existing columns named like the counts are replaced.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     key = F.xxhash64(doc_id, text)
-    lines = _lines(docs, key, text, depth, least_tokens)
+    lines = _lines(docs, key, text, depth)
     templates = _templates(lines, least_documents, constant_share).checkpoint()
     followed = lines.select("row_key", "at", "line_hash", "origin").join(templates, "line_hash")
     recurring = (followed.select("template", "origin").distinct().groupBy("template").count()

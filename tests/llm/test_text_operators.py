@@ -126,3 +126,9 @@ def test_footer_goes_from_documents_with_blank_lines_and_a_shared_header(spark):
         texts = ["\n".join([ends[0], "", *lines, "", ends[1]]) for lines in own]
         got = line_templates.drop_template_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
         assert {r.doc_id: r.text for r in got.collect()} == {i: "\n".join(["", *own[i], ""]) for i in range(5)}
+
+
+def test_short_template_lines_go(spark):
+    texts = [f"story {'abcde'[i]} of {'vwxyz'[i]} alone\nRead on.\nPage {i}\nMenu" for i in range(5)]
+    got = line_templates.drop_template_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sorted(r.text for r in got.collect()) == [f"story {'abcde'[i]} of {'vwxyz'[i]} alone\nPage {i}" for i in range(5)]
