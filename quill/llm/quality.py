@@ -31,8 +31,8 @@ FEATURES = ["log_words", "word_length", "symbols", "dup_lines", "repeats"]
 # or repeated lines at all; without a floor the scatter would be singular.
 FLOORS = [1.0, 0.4, 0.05, 0.1, 0.1]
 SIZE = len(FEATURES)
-COVERED = 0.75  # part of a group that the estimate rests on
-WIDENED = 1.412  # makes the scatter of the nearer 75 % that of all, for 5 normal features
+COVERED = 0.51  # part of a group that the estimate rests on; bad texts can make up nearly all the rest
+WIDENED = 1.887  # makes the scatter of the nearer 51 % that of all, for 5 normal features
 STEPS = 6
 LEAST_GROUP = 100  # smaller groups are judged by their language, or by the whole corpus
 LIMIT = 25.7  # squared distance that one in ten thousand texts would exceed, were the features normal
@@ -157,7 +157,10 @@ def estimate_groups(measured: DataFrame, lang: str = "lang", source: str = "sour
             *[total.alias(name) for name, total in sums.items()])
         nearer = histogram.selectExpr(
             "*", "sum(n) over (partition by group order by bin) - n as passed").where(F.col("passed") < COVERED * F.col("rows"))
-        groups = _whitened(nearer.groupBy("group", "rows").agg(*[F.sum(name).alias(name) for name in sums]))
+        # Copies share a bin, so of the last one only the part that is still needed counts.
+        share = F.least(F.lit(1.0), (COVERED * F.col("rows") - F.col("passed")) / F.col("n"))
+        groups = _whitened(nearer.withColumn("share", share).groupBy("group", "rows").agg(
+            *[F.sum(F.col(name) * F.col("share")).alias(name) for name in sums]))
     return stored(groups, "quality-groups")
 
 

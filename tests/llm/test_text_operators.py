@@ -132,3 +132,13 @@ def test_short_template_lines_go(spark):
     texts = [f"story {'abcde'[i]} of {'vwxyz'[i]} alone\nRead on.\nPage {i}\nMenu" for i in range(5)]
     got = line_templates.drop_template_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert sorted(r.text for r in got.collect()) == [f"story {'abcde'[i]} of {'vwxyz'[i]} alone\nPage {i}" for i in range(5)]
+
+
+def test_odd_copies_of_a_third_are_rejected(spark):
+    random.seed(7)
+    good = [(int(random.gauss(300, 40)), 5.0) for _ in range(400)]
+    rows = [(i, "en", "a", n, int(n * length), 0, 0, 0, 10) for i, (n, length) in enumerate(good + [(300, 40.0)] * 200)]
+    measured = spark.createDataFrame(rows, "doc_id long, lang string, source string, " + ", ".join(
+        f"{name} long" for name in quality.STATISTICS))
+    kept = {r.doc_id for r in quality.judge(measured).where("kept").collect()}
+    assert kept == set(range(400))
