@@ -1,6 +1,6 @@
 """Removing passages that repeat, by runs of consecutive sentences.
 
-Every run of several consecutive sentences is hashed and grouped over the whole
+Every run of consecutive sentences with enough words is hashed and grouped over the whole
 corpus.  Each occurrence but the first takes its sentences out of the text.
 """
 
@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quill.llm.columns import bound, without
+from quill.llm.columns import bound, record, without
 from quill.session import ensure_checkpoint_dir
 
+LONG_SENTENCE = 50  # words that make one sentence a passage; shorter ones recur in ordinary prose
 # A piece ends after a sentence mark with white space, or after a line break,
 # so the pieces put together again are the text.
 PIECE_END = r"(?<=[.!?]\s)|(?<=\n)"
@@ -21,37 +22,54 @@ def pieces(text: Column) -> Column:
     return F.split(text, PIECE_END)
 
 
-def _runs(sentences: Column, length: int, least_words: int) -> Column:
-    """Structs (``at``, ``a``, ``b``) for each run of sentences: where it
-    starts, where it ends and a 128-bit hash in two numbers.  Pieces without a
-    word belong to no run; runs under ``least_words`` words are left out."""
+def _runs(sentences: Column, least_words: int) -> Column:
+    """Structs (``first``, ``last``, ``a``, ``b``) for each run of sentences:
+    where it starts, where it ends and a 128-bit hash in two numbers.
+
+    From each sentence a run takes in the next one, and more until it has
+    ``least_words`` words; a long sentence is also one by itself.  Runs that grow backward are added where
+    they differ, so that short last sentences of a passage are in one, too.
+    Pieces without a word belong to no run.
+    """
     def known(piece, i):
         plain = F.lower(F.trim(F.regexp_replace(piece, r"\s+", " ")))
         return F.struct(i.alias("at"), F.xxhash64(plain).alias("a"), F.xxhash64(F.lit(1), plain).alias("b"),
                         (F.length(plain) - F.length(F.replace(plain, F.lit(" "), F.lit(""))) + 1).alias("words"),
                         (plain != "").alias("kept"))
 
-    def run(all_, first, i):
-        members = [first] + [F.get(all_, i + k) for k in range(1, length)]
-        return F.struct(first["at"].alias("first"), members[-1]["at"].alias("last"),
-                        F.xxhash64(*[m["a"] for m in members]).alias("a"),
-                        F.xxhash64(*[m["b"] for m in members]).alias("b"),
-                        sum((m["words"] for m in members[1:]), members[0]["words"]).alias("words"))
+    def grown(all_, one, i, step):
+        """Number of sentences in the run; null if the text ends before, or if
+        a backward run is also a forward one."""
+        total, size = one["words"], F
+        for n in range(2, max(2, least_words) + 1):  # each sentence has a word at least
+            total = total + F.get(all_, i + step * (n - 1))["words"]
+            new = F.lit(n) if step > 0 else F.when((total - one["words"] >= least_words) & F.lit(n > 2), n)
+            size = size.when(total >= least_words, new)
+        return size
+
+    def run(all_, start, size):
+        members = F.slice(all_, start + 1, size)
+        return F.when(size.isNotNull(), record(
+            first=F.get(all_, start)["at"], last=F.get(all_, start + size - 1)["at"],
+            a=F.xxhash64(members.getField("a")), b=F.xxhash64(members.getField("b"))))
+
+    def both(all_):
+        forward = F.transform(all_, lambda one, i: bound(grown(all_, one, i, 1), lambda n: run(all_, i, n)))
+        backward = F.transform(all_, lambda one, i: bound(grown(all_, one, i, -1), lambda n: run(all_, i - n + 1, n)))
+        alone = F.transform(all_, lambda one, i: F.when(one["words"] >= LONG_SENTENCE, run(all_, i, F.lit(1))))
+        return F.filter(F.concat(forward, backward, alone), lambda r: r.isNotNull())
 
-    listed = F.filter(F.transform(sentences, known), lambda s: s["kept"])
-    runs = bound(listed, lambda all_: F.transform(all_, lambda first, i: run(all_, first, i)))
-    return F.filter(runs, lambda r: r["last"].isNotNull() & (r["words"] >= least_words))
+    return bound(F.filter(F.transform(sentences, known), lambda s: s["kept"]), both)
 
 
 def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                           sentences: int = 2, least_words: int = 12) -> DataFrame:
-    """Replaces ``text`` by what is left without repeated runs of ``sentences``
+                           least_words: int = 12) -> DataFrame:
+    """Replaces ``text`` by what is left without repeated runs of whole
     sentences, and adds ``n_sentences`` and ``n_removed``.
 
     The first occurrence, by smallest id and then position, stays; runs are
     compared without case and with white space collapsed, and need
-    ``least_words`` words together, so that chains of very short sentences
-    don't count as passages.  Null texts stay null with counts of 0.  Rows that
+    ``least_words`` words together, or ``LONG_SENTENCE`` in a single sentence.  Null texts stay null with counts of 0.  Rows that
     share an id are told apart by their text; wholly equal ones count as one
     document and stay alike.  Existing columns named like the counts are replaced.
     """
@@ -59,7 +77,7 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     key = F.xxhash64(doc_id, text).alias("row_key")
     # Whole-text values come first; beside explode they would be computed for every run.
     found = docs.select(F.struct(F.col(doc_id).alias("id"), key).alias("doc"),
-                        _runs(pieces(F.col(text)), sentences, least_words).alias("runs"))
+                        _runs(pieces(F.col(text)), least_words).alias("runs"))
     runs = found.select("doc", F.explode("runs").alias("run")).select(
         "doc", F.col("run.a").alias("a"), F.col("run.b").alias("b"), "run.first", "run.last")
     repeated = (runs.groupBy("a", "b").agg(F.min(F.struct("doc", "first")).alias("earliest"), F.count("*").alias("n"))

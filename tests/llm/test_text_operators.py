@@ -142,3 +142,12 @@ def test_odd_copies_of_a_third_are_rejected(spark):
         f"{name} long" for name in quality.STATISTICS))
     kept = {r.doc_id for r in quality.judge(measured).where("kept").collect()}
     assert kept == set(range(400))
+
+
+def test_passages_of_any_number_of_sentences_go(spark):
+    long = "One sentence that goes on" + " and on" * 25 + ". "
+    chain = "We ran far. It was late. Nobody saw us. The dog slept. All was well. "
+    texts = [long + chain, "Something new. " + long + "Then more. ", "Other start. " + chain + "Other end. ", "We ran far. It was late. "]
+    got = sentence_spans.drop_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.text for r in got.orderBy("doc_id").collect()] == [
+        texts[0], "Something new. Then more. ", "Other start. Other end. ", texts[3]]
