@@ -6,6 +6,7 @@ Each stage is written as Parquet and read again as the next one's documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quill.llm import bpe, decontaminate, jobs, line_templates, quality, simhash
 from quill.llm.tables import stored
@@ -35,8 +36,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Gives the token ids of each text."""
-    return bpe.encode(docs, jobs.rank_file()).drop("text")
+    """Gives the token ids of each text, and digests of the text and of what the
+    ids decode to; they are equal unless encoding lost something."""
+    tokens = bpe.encode(docs.withColumn("text_sha256", jobs.sha256(F.coalesce("text", F.lit("")))), jobs.rank_file())
+    decoded = bpe.decode(tokens.drop("text").withColumn("copy", F.col("token_ids")), jobs.rank_file(), ids="copy")
+    return decoded.withColumn("decoded_sha256", jobs.sha256(F.col("decoded"))).drop("decoded")
 
 
 STAGES = [

@@ -6,6 +6,7 @@ import random
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from quill.llm import (bpe, chat, decontaminate, line_templates, phrase_dedup, quality, sentence_spans, sharding,
                        simhash, surrogates)
 
@@ -151,3 +152,9 @@ def test_passages_of_any_number_of_sentences_go(spark):
     got = sentence_spans.drop_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert [r.text for r in got.orderBy("doc_id").collect()] == [
         texts[0], "Something new. Then more. ", "Other start. Other end. ", texts[3]]
+
+
+def test_last_stage_decodes_what_it_encoded(spark):
+    docs = spark.createDataFrame([(1, "aé😀 b\n"), (2, None)], "doc_id long, text string")
+    got = corpus_pipeline.tokenize(spark, docs, "").collect()
+    assert len(got) == 2 and all(r.text_sha256 == r.decoded_sha256 for r in got) and got[0].token_ids
