@@ -14,10 +14,11 @@ SLICE_BYTES = 4 << 20
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive slices whose text in ``column`` stays under ``most_bytes``,
     or that hold a single longer text, so that working memory follows the
-    slice and not the batch."""
+    slice and not the batch.  In a column of lists, their elements count."""
     if not batch.num_rows:
         return
-    lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+    length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+    lengths = pc.fill_null(length(batch[column]), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(lengths, dtype=np.int64)
     start = 0
     while start < batch.num_rows:

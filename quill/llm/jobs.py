@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quill.llm import (bpe, decontaminate, line_templates, phrase_dedup, quality, sentence_spans, sharding,
-                       simhash, surrogates)
+                       simhash, surrogates, token_pairs)
 from quill.llm.tables import stored
 from quill.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -40,6 +42,15 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
                                                    sha256(F.col("decoded")).alias("decoded_sha256"))
 
 
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of the byte-level and the piece tokenizer correspond in
+    each text, to carry token labels or scores from one to the other."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (BYTE_LEVEL_FILE, PIECE_FILE)]
+    found = token_pairs.align_tokenizers(documents(spark, root).select("doc_id", "text"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(sha256(F.col("groups")))
+    return found.select("doc_id", *token_pairs.COUNTS, digest.alias("groups_sha256"))
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups documents whose fingerprints of three-word shingles are linked
     by distances of up to three bits."""
