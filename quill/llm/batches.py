@@ -34,3 +34,15 @@ def list_array(parts: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     np.cumsum([len(p) for p in parts], out=offsets[1:])
     values = np.concatenate(parts) if parts else np.empty(0)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
+
+
+def flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a list column, and where each list starts and ends."""
+    return lists.flatten().to_numpy(), np.r_[0, np.cumsum(pc.list_value_length(lists).to_numpy())]
+
+
+def packed(values: pa.BinaryArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The same for numbers of one kind packed into a binary column without nulls."""
+    bounds = np.frombuffer(values.buffers()[1], np.int32)[values.offset:values.offset + len(values) + 1].astype(np.int64)
+    numbers = np.frombuffer(values.buffers()[2] or b"", kind, (bounds[-1] - bounds[0]) // kind.itemsize, bounds[0])
+    return numbers, (bounds - bounds[0]) // kind.itemsize

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quill.llm import (bpe, decontaminate, line_templates, phrase_dedup, quality, sentence_spans, sharding,
+from quill.llm import (bpe, decontaminate, line_templates, lloyd, phrase_dedup, quality, sentence_spans, sharding,
                        simhash, surrogates, token_pairs)
 from quill.llm.tables import stored
 from quill.sources.tables import table_path
@@ -51,6 +51,20 @@ def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", *token_pairs.COUNTS, digest.alias("groups_sha256"))
 
 
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Forty clusters of the embeddings, with how tight each one is and a
+    digest of its centroid."""
+    vectors = spark.read.parquet(table_path(root, "embeddings")).select("vec_id", "embedding")
+    found, centroids = lloyd.cluster_vectors(vectors, clusters=40, rounds=5)
+    found = stored(found, "clusters")
+    tightness = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    inertia = found.agg(F.sum("distance")).first()[0]
+    components = F.sort_array(F.collect_list(F.struct("column", "value"))).getField("value").cast("array<string>")
+    digests = centroids.groupBy("cluster").agg(sha256(F.array_join(components, ",")).alias("centroid_sha256"))
+    return found.join(F.broadcast(tightness.join(digests, "cluster")), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", F.lit(inertia).cast("long").alias("inertia"), "centroid_sha256")
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups documents whose fingerprints of three-word shingles are linked
     by distances of up to three bits."""

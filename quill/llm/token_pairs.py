@@ -13,24 +13,24 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from operator import itemgetter
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from quill.llm.batches import list_array, slices
+from quill.llm.batches import packed, slices
 from quill.llm.perfect_hash import PerfectHash
 from quill.llm.tables import stored
 
 # Both kinds of tokenizer start a new token at a single space before a visible character.
 CUT = re.compile(r"(?<=[^ ]) (?=\S)")
 SLICE_BYTES = 1 << 20
-REMEMBERED = 600_000  # words a worker remembers, about 200 MB
+ALIGNED_BYTES = 1 << 18  # of packed ids at once
+REMEMBERED = 500_000  # words a worker remembers, about 150 MB
 REMEMBERED_CHARS = 40  # longer ones are rare and not remembered
 COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
@@ -43,8 +43,27 @@ def byte_of_letter() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+class Vocabulary:
+    """The bytes of each id of a tokenizer, and how ids are packed."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.tokens = tokens
+        self.sizes = np.array([len(t) for t in tokens], np.int64)
+        self.kind = np.min_scalar_type(len(tokens) - 1)
+
+    def pack(self, ids: list[list[int]], texts: list[bytes]) -> list[bytes | None]:
+        """Each list as bytes; None where the ids do not spell their text."""
+        numbers = np.fromiter(chain.from_iterable(ids), self.kind)
+        ends = np.cumsum(np.fromiter(map(len, ids), np.int64))
+        spelled = b"".join(map(self.tokens.__getitem__, chain.from_iterable(ids)))
+        spelled_ends = np.r_[0, np.cumsum(self.sizes[numbers])][ends].tolist()
+        data, ends = numbers.tobytes(), (ends * self.kind.itemsize).tolist()
+        return [data[i:j] if spelled[k:m] == text else None
+                for i, j, k, m, text in zip([0, *ends], ends, [0, *spelled_ends], spelled_ends, texts)]
+
+
 class TwoTokenizers:
-    """A byte-level vocabulary (A) and a piece vocabulary (B) side by side.
+    """A byte-level tokenizer (A) and a piece tokenizer (B) side by side.
     Keeps the words that it has met."""
 
     def __init__(self, byte_level: bytes, pieces: bytes):
@@ -52,45 +71,39 @@ class TwoTokenizers:
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=pieces)
         letters, entries = byte_of_letter(), self.a.get_vocab()
-        self.a_bytes = [b""] * (max(entries.values()) + 1)
+        a_tokens = [b""] * (max(entries.values()) + 1)
         for entry, i in entries.items():
-            self.a_bytes[i] = bytes([letters[c] for c in entry])
-        self.b_bytes = [self._piece_bytes(i) for i in range(self.b.get_piece_size())]
-        self.sizes = [np.array([len(t) for t in tokens], np.int64) for tokens in (self.a_bytes, self.b_bytes)]
-        self.known: dict[str, tuple[bytes, bytes] | None] = {}
+            a_tokens[i] = bytes([letters[c] for c in entry])
+        self.sides = Vocabulary(a_tokens), Vocabulary([self._piece_bytes(i) for i in range(self.b.get_piece_size())])
+        self.known: dict[str, tuple[bytes | None, bytes | None]] = {}
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def _packed(self, word: str, a: list[int], b: list[int]) -> tuple[bytes, bytes] | None:
-        if not b"".join([self.a_bytes[i] for i in a]) == b"".join([self.b_bytes[i] for i in b]) == b" " + word.encode():
-            return None
-        return np.array(a, np.int32).tobytes(), np.array(b, np.int32).tobytes()
-
-    def learn(self, words: set[str]) -> dict[str, tuple[bytes, bytes] | None]:
+    def learn(self, words: set[str]) -> dict[str, tuple[bytes | None, bytes | None]]:
         """Packed ids of both tokenizers for a space and each word; None where
         one of them changes the bytes."""
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > REMEMBERED:
             self.known, new = {}, list(words)
-        a = self.a.encode_batch_fast([" " + w for w in new], add_special_tokens=False)
-        found = {w: self._packed(w, x.ids, y) for w, x, y in zip(new, a, self.b.encode(new, num_threads=1))}
-        long = [w for w in found if len(w) > REMEMBERED_CHARS]
-        known = self.known | found if long else self.known
-        self.known.update((w, found[w]) for w in found if len(w) <= REMEMBERED_CHARS)
-        return known
-
-    def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ids of a space and each whole text in both tokenizers; none for a
-        null or empty text, or if a tokenizer changes the bytes."""
+        spaced = [" " + w for w in new]
+        texts = [w.encode() for w in spaced]
+        a = [x.ids for x in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
+        b = self.b.encode(new, num_threads=1)
+        found = dict(zip(new, zip(self.sides[0].pack(a, texts), self.sides[1].pack(b, texts))))
+        long = {w: found.pop(w) for w in new if len(w) > REMEMBERED_CHARS}
+        self.known.update(found)
+        return self.known | long if long else self.known
+
+    def encode(self, texts: list[str | None]) -> Iterator[tuple[bytes, bytes]]:
+        """Packed ids of a space and each whole text in both tokenizers; none
+        for a null or empty text, or if a tokenizer changes the bytes."""
         split = [words_of(text or "") for text in texts]
         known = self.learn(set().union(*split))
         for words in split:
-            ids = list(map(known.__getitem__, words))
-            if None in ids:
-                ids = []
-            yield tuple(np.frombuffer(b"".join(map(itemgetter(side), ids)), np.int32) for side in (0, 1))
+            a, b = zip(*map(known.__getitem__, words)) if words else ((), ())
+            yield (b"", b"") if None in a or None in b else (b"".join(a), b"".join(b))
 
 
 def words_of(text: str) -> list[str]:
@@ -115,25 +128,27 @@ class Links:
     bounds: np.ndarray
 
 
-def flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a list column, and where each list starts and ends."""
-    return lists.flatten().to_numpy(), np.r_[0, np.cumsum(pc.list_value_length(lists).to_numpy())]
+Sides = tuple[Vocabulary, Vocabulary]
+
+
+def unpacked(batch: pa.RecordBatch, sides: Sides) -> list[tuple[np.ndarray, np.ndarray]]:
+    return [packed(batch[name], side.kind) for name, side in zip(("a_ids", "b_ids"), sides)]
 
 
-def find_links(batch: pa.RecordBatch, sizes: list[np.ndarray]) -> Links:
-    (a_ids, a_bounds), (b_ids, _) = flat(batch["a_ids"]), flat(batch["b_ids"])
+def find_links(batch: pa.RecordBatch, sides: Sides) -> Links:
+    (a_ids, a_bounds), (b_ids, _) = unpacked(batch, sides)
     # Both sides spell the same bytes, so ends can be counted through all texts.
-    a_ends, b_ends = np.cumsum(sizes[0][a_ids]), np.cumsum(sizes[1][b_ids])
+    a_ends, b_ends = np.cumsum(sides[0].sizes[a_ids]), np.cumsum(sides[1].sizes[b_ids])
     at = np.searchsorted(b_ends, a_ends)
     a = np.flatnonzero(b_ends[at] == a_ends) if len(at) else at
     b = at[a]
     return Links(a, b, a_ids[a].astype(np.int64) << 32 | b_ids[b], np.searchsorted(a, a_bounds))
 
 
-def group_texts(batch: pa.RecordBatch, links: Links, names: list[np.ndarray]) -> list[str]:
+def group_texts(batch: pa.RecordBatch, links: Links, sides: Sides, names: list[np.ndarray]) -> list[str]:
     """Each text's groups as ``a1,a2|b1;a3|b2,b3``.  ``names`` holds, per
     tokenizer, the ids as text within a group and then as its last."""
-    (a_ids, a_bounds), (b_ids, b_bounds) = flat(batch["a_ids"]), flat(batch["b_ids"])
+    (a_ids, a_bounds), (b_ids, b_bounds) = unpacked(batch, sides)
     parts = np.empty(len(a_ids) + len(b_ids), object)
     for ids, last, others, table in ((a_ids, links.a, np.r_[0, links.b + 1], names[0]),
                                      (b_ids, links.b, links.a + 1, names[1])):
@@ -146,39 +161,37 @@ def group_texts(batch: pa.RecordBatch, links: Links, names: list[np.ndarray]) ->
 
 
 def encode_twice(docs: DataFrame, byte_level_file: str, piece_file: str, text: str = "text") -> DataFrame:
-    """The ids of a space and the text in both tokenizers, ``a_ids`` and
+    """The packed ids of a space and the text in both tokenizers, ``a_ids`` and
     ``b_ids``, in place of the text."""
     shared = _shared_files(docs, byte_level_file, piece_file)
     kept = [c for c in docs.columns if c not in (text, "a_ids", "b_ids")]
-    ids = T.ArrayType(T.IntegerType(), False)
-    schema = T.StructType([docs.schema[c] for c in kept] + [T.StructField("a_ids", ids), T.StructField("b_ids", ids)])
+    schema = T.StructType([docs.schema[c] for c in kept] + [T.StructField(c, T.BinaryType()) for c in ("a_ids", "b_ids")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = tokenizers(*shared.value)
         for batch in batches:
             for part in slices(batch, text, SLICE_BYTES):
-                sides = zip(*both.encode(part[text].to_pylist()))
-                yield pa.RecordBatch.from_arrays([part[c] for c in kept] + [list_array(x, pa.int32()) for x in sides],
-                                                 [*kept, "a_ids", "b_ids"])
+                ids = [pa.array(side, pa.binary()) for side in zip(*both.encode(part[text].to_pylist()))]
+                yield pa.RecordBatch.from_arrays([part[c] for c in kept] + ids, [*kept, "a_ids", "b_ids"])
 
     return docs.mapInArrow(run, schema)
 
 
-def pair_index(tokens: DataFrame, sizes: list[np.ndarray]) -> PerfectHash:
+def pair_index(tokens: DataFrame, sides: Sides) -> PerfectHash:
     """A minimal perfect hash of the pairs of ids that end together anywhere."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.empty(0, np.int64)
         for batch in batches:
-            for part in slices(batch, "a_ids", SLICE_BYTES):
-                seen = np.union1d(seen, find_links(part, sizes).pairs)
+            for part in slices(batch, "a_ids", ALIGNED_BYTES):
+                seen = np.union1d(seen, find_links(part, sides).pairs)
         yield pa.RecordBatch.from_arrays([pa.array(seen)], ["pair"])
 
     found = tokens.select("a_ids", "b_ids").mapInArrow(run, "pair long").distinct().toArrow()
     return PerfectHash(np.sort(found["pair"].to_numpy()))
 
 
-def count_links(tokens: DataFrame, sizes: list[np.ndarray], index: PerfectHash) -> np.ndarray:
+def count_links(tokens: DataFrame, sides: Sides, index: PerfectHash) -> np.ndarray:
     """How many links hold each pair, by its place in the index.  Each task
     fills one dense vector, and the vectors are added up as a tree."""
     shared = tokens.sparkSession.sparkContext.broadcast(index)
@@ -186,8 +199,8 @@ def count_links(tokens: DataFrame, sizes: list[np.ndarray], index: PerfectHash)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(shared.value.keys), np.int64)
         for batch in batches:
-            for part in slices(batch, "a_ids", SLICE_BYTES):
-                places = shared.value.places(find_links(part, sizes).pairs)
+            for part in slices(batch, "a_ids", ALIGNED_BYTES):
+                places = shared.value.places(find_links(part, sides).pairs)
                 counts += np.bincount(places, minlength=len(counts))
         yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()])], ["counts"])
 
@@ -213,31 +226,31 @@ def align_tokenizers(docs: DataFrame, byte_level_file: str, piece_file: str, tex
     tokens = stored(encode_twice(docs, byte_level_file, piece_file, text), "token-ids")
     with open(byte_level_file, "rb") as a, open(piece_file, "rb") as b:
         both = TwoTokenizers(a.read(), b.read())
-    index = pair_index(tokens, both.sizes)
-    counts = count_links(tokens, both.sizes, index) if len(index.keys) else np.empty(0, np.int64)
-    most = np.zeros(len(both.b_bytes), np.int64)
+    index = pair_index(tokens, both.sides)
+    counts = count_links(tokens, both.sides, index) if len(index.keys) else np.empty(0, np.int64)
+    most = np.zeros(len(both.sides[1].tokens), np.int64)
     np.maximum.at(most, index.keys & 0xFFFFFFFF, counts)
-    shared = tokens.sparkSession.sparkContext.broadcast((index, counts, most, both.sizes))
+    shared = tokens.sparkSession.sparkContext.broadcast((index, counts, most, both.sides))
     kept = [c for c in tokens.columns if c not in ("a_ids", "b_ids")]
     schema = T.StructType([tokens.schema[c] for c in kept] + [T.StructField(c, T.LongType()) for c in COUNTS]
                           + [T.StructField("groups", T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, counts, most, sizes = shared.value
-        names = [np.array([f"{i}{end}" for end in ends for i in range(len(side))], object)
-                 for side, ends in zip(sizes, (",|", ",;"))]
+        index, counts, most, sides = shared.value
+        names = [np.array([f"{i}{end}" for end in ends for i in range(len(side.tokens))], object)
+                 for side, ends in zip(sides, (",|", ",;"))]
         for batch in batches:
-            for part in slices(batch, "a_ids", SLICE_BYTES):
-                links = find_links(part, sizes)
+            for part in slices(batch, "a_ids", ALIGNED_BYTES):
+                links = find_links(part, sides)
                 count = counts[index.places(links.pairs)]
                 best = count == most[links.pairs & 0xFFFFFFFF]
                 n_links = np.diff(links.bounds)
                 sums = [np.diff(np.r_[0, np.cumsum(x)][links.bounds]) for x in (best, count)]
-                lengths = [pc.list_value_length(part[c]) for c in ("a_ids", "b_ids")]
+                lengths = [np.diff(bounds) for _, bounds in unpacked(part, sides)]
                 columns = [*lengths, n_links, n_links, *sums]
                 yield pa.RecordBatch.from_arrays(
                     [part[c] for c in kept] + [pa.array(x).cast(pa.int64()) for x in columns]
-                    + [pa.array(group_texts(part, links, names), pa.string())], [*kept, *COUNTS, "groups"])
+                    + [pa.array(group_texts(part, links, sides, names), pa.string())], [*kept, *COUNTS, "groups"])
 
     return tokens.mapInArrow(run, schema)
 

@@ -26,7 +26,7 @@ def whole(both, text):
     """Ids of a text encoded in one go; none if its bytes change."""
     a = both.a.encode(" " + text, add_special_tokens=False).ids if text else []
     b = both.b.encode(text) if text else []
-    same = b"".join(both.a_bytes[i] for i in a) == b"".join(both.b_bytes[i] for i in b) == (" " + text).encode()
+    same = b"".join(both.sides[0].tokens[i] for i in a) == b"".join(both.sides[1].tokens[i] for i in b) == (" " + text).encode()
     return (a, b) if same else ([], [])
 
 
@@ -35,9 +35,9 @@ def groups(both, a, b):
     b = list(b)
     for token in a:
         left.append(token)
-        while sum(len(both.b_bytes[i]) for i in right) < sum(len(both.a_bytes[i]) for i in left):
+        while sum(len(both.sides[1].tokens[i]) for i in right) < sum(len(both.sides[0].tokens[i]) for i in left):
             right.append(b.pop(0))
-        if sum(len(both.b_bytes[i]) for i in right) == sum(len(both.a_bytes[i]) for i in left):
+        if sum(len(both.sides[1].tokens[i]) for i in right) == sum(len(both.sides[0].tokens[i]) for i in left):
             found.append((left, right))
             left, right = [], []
     return found
@@ -47,7 +47,7 @@ def test_word_by_word_equals_whole_text(both):
     random.seed(8)
     texts = ["".join(random.choices("ab'sé \n\t,.1　\x1c<▁\x85中  ", k=random.randrange(16))) for _ in range(5000)]
     for text, ids in zip(texts, both.encode(texts)):
-        assert tuple(x.tolist() for x in ids) == whole(both, text)
+        assert tuple(np.frombuffer(x, side.kind).tolist() for x, side in zip(ids, both.sides)) == whole(both, text)
 
 
 def test_alignment_equals_brute_force(spark, both):
