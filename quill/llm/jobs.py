@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quill.llm import (bpe, decontaminate, line_templates, lloyd, phrase_dedup, quality, sentence_spans, sharding,
+from quill.llm import (bpe, decontaminate, embedding_links, line_templates, lloyd, phrase_dedup, quality, sentence_spans, sharding,
                        simhash, surrogates, token_pairs)
 from quill.llm.tables import stored
 from quill.sources.tables import table_path
@@ -65,6 +65,12 @@ def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
         "vec_id", "cluster", "distance", "cluster_inertia", F.lit(inertia).cast("long").alias("inertia"), "centroid_sha256")
 
 
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings with cosines of 0.95 or more; one of each is kept."""
+    vectors = spark.read.parquet(table_path(root, "embeddings")).select("vec_id", "embedding")
+    return embedding_links.near_duplicate_vectors(vectors, cosine=0.95)
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups documents whose fingerprints of three-word shingles are linked
     by distances of up to three bits."""
