@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import pytest
 import tiktoken
@@ -158,3 +159,31 @@ def test_last_stage_decodes_what_it_encoded(spark):
     docs = spark.createDataFrame([(1, "aé😀 b\n"), (2, None)], "doc_id long, text string")
     got = corpus_pipeline.tokenize(spark, docs, "").collect()
     assert len(got) == 2 and all(r.text_sha256 == r.decoded_sha256 for r in got) and got[0].token_ids
+
+
+def test_passages_equal_brute_force(spark):
+    """Tries every run of sentences that is minimal from either end."""
+    random.seed(12)
+    known = [" ".join(random.choices("abcdefgh", k=random.choice([1, 3, 8, 55]))) + random.choice([". ", "!\n", "\n"]) for _ in range(12)]
+    texts = ["".join(random.choices(known, k=random.randrange(9))) + random.choice(["", "\n", "end"]) for _ in range(60)]
+    got = {r.doc_id: r.text for r in sentence_spans.drop_repeated_passages(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    met = set()
+    for i, text in enumerate(texts):
+        split = re.split(sentence_spans.PIECE_END, text)
+        words = [s.lower().split() for s in split]
+        full = [at for at, w in enumerate(words) if w]
+        runs = []
+        for start in range(len(full)):
+            for end in range(start + 1, len(full) + 1):
+                sizes = [len(words[at]) for at in full[start:end]]
+                enough = len(sizes) > 1 and sum(sizes) >= 12
+                shorter = [part for part in (sizes[:-1], sizes[1:]) if len(part) > 1 and sum(part) >= 12]
+                if enough and len(shorter) < 2 or len(sizes) == 1 and sizes[0] >= 50:
+                    runs.append((full[start:end], tuple(" ".join(words[at]) for at in full[start:end])))
+        gone = set()
+        for places, run in runs:
+            if run in met:
+                gone.update(range(places[0], places[-1] + 1))
+            met.add(run)
+        assert got[i] == "".join(s for at, s in enumerate(split) if at not in gone), i
