@@ -11,6 +11,8 @@ from quill.functions import events
 from quill.operators import cdc
 from quill.session import scratch_path
 from quill.sources.tables import read_table, stream_table
+from quill.sources.versions import VersionedTables
+from quill.streaming import changes
 from quill.streaming.pipelines import run_query
 from quill.streaming.topics import TOPIC_PARTITIONS
 
@@ -40,8 +42,8 @@ def append_ingest_stream(feed: DataFrame, topic_root: str, checkpoint: str,
     arrival are dropped by streaming state; the checkpoint makes a restart
     neither lose nor repeat output."""
     positioned = cdc.with_positions(feed).withWatermark("arrived_at", redelivery_window)
-    changes = cdc.append_events(positioned)
-    return run_query(changes.writeStream.foreachBatch(
+    events_ = cdc.append_events(positioned)
+    return run_query(events_.writeStream.foreachBatch(
         lambda batch, batch_id: publish_changes(batch, topic_root, batch_id)), checkpoint, available_now)
 
 
@@ -59,13 +61,32 @@ def cdc_append_ingest(spark: SparkSession, root: str, redelivery_window: str = "
     return spark.read.parquet(topic).select("lsn", "op", *EVENT_FIELDS)
 
 
-def cdc_snapshot_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The current comments table rebuilt from the change feed: the feed is
-    merged into a keyed snapshot table (with tombstones, so replays are
-    no-ops), written under the shared checkpoint folder."""
-    path = scratch_path(spark, "cdc-snapshot")
-    cdc.merge_snapshot(None, _feed(spark, root)).write.parquet(path)
-    return cdc.current_rows(spark.read.parquet(path)).select(*cdc.SNAPSHOT_COLUMNS)
+def _merged(spark: SparkSession, root: str, merge, store: str | None, max_files_per_trigger: int | None) -> VersionedTables:
+    base = store or scratch_path(spark, "changes")
+    tables = VersionedTables(spark, os.path.join(base, "tables"))
+    feed = stream_table(spark, root, "change_events", max_files_per_trigger)
+    query = changes.merge_stream(feed, merge, tables, os.path.join(base, "checkpoint"))
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return tables
+
+
+def cdc_snapshot_merge(spark: SparkSession, root: str, store: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """The current comments table, kept by merging each batch of the change
+    feed into a stored snapshot.  Deleted comments leave a marker there, so older
+    changes that arrive late do no harm.  A further run with the same ``store``
+    takes up where the last one ended."""
+    tables = _merged(spark, root, changes.merge_snapshot, store, max_files_per_trigger)
+    return cdc.current_rows(tables.read(changes.SNAPSHOT)).select(*cdc.SNAPSHOT_COLUMNS)
+
+
+def change_feed_to_results(spark: SparkSession, root: str, store: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Model results in step with the comments table: new and edited comments
+    are scored as their changes arrive, and results of deleted ones go."""
+    return changes.live_results(_merged(spark, root, changes.merge_results, store, max_files_per_trigger))
 
 
 def cdc_op_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from quill.operators import results as R
 from quill.operators.clean import cleaned_source_comments
+from quill.operators.lake import RESULTS, upsert_lake
 from quill.session import scratch_path
 from quill.sources import jdbc
 from quill.sources.tables import read_table
+from quill.sources.versions import VersionedTables
 
 TIER_AS_OF = "2026-03-01"
 DRIFT_BASELINE = "v1.0.0"
@@ -32,10 +34,13 @@ def _written_lake(spark: SparkSession, root: str) -> str:
     return path
 
 
-def results_to_lake(spark: SparkSession, root: str) -> DataFrame:
-    """Results upserted on (comment_id, model_version) and written to a
-    Parquet lake partitioned by processing date and language."""
-    return spark.read.parquet(_written_lake(spark, root)).select(*R.LAKE_COLUMNS)
+def results_to_lake(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Results upserted on (comment_id, model_version) into a Parquet lake
+    partitioned by processing date and language.  A further run with the same
+    ``store`` only rewrites the partitions that new results touch."""
+    tables = VersionedTables(spark, store or scratch_path(spark, "results-lake"))
+    upsert_lake(tables, _lake_rows(spark, root))
+    return tables.read(RESULTS).select(*R.LAKE_COLUMNS)
 
 
 def results_to_serving(spark: SparkSession, root: str, url: str | None = None,

@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from quill.operators.score import with_scores
 from quill.session import scratch_path
-from quill.sources.tables import stream_table
+from quill.sources.tables import read_table, stream_table
+from quill.sources.versions import VersionedTables
 from quill.streaming import pipelines as P
-from quill.streaming.topics import read_topic, stream_topic
+from quill.streaming import redelivery
+from quill.streaming.ingest import SCORED, ingest_stream
+from quill.streaming.topics import BATCH_MESSAGES, BrokerTopics, from_position, open_topics, read_topic, stream_topic
 
 TASK_COLUMNS = ("comment_id bigint, user_id bigint, text string, language string, "
                 "created_at string, task_type string")
@@ -64,13 +67,13 @@ def score_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw messages left after dropping redeliveries within one hour.  Per
-    micro-batch, each (key, value) group is handled by one task, so the
-    trigger size bounds the work any one task does for a hot group."""
+    """Raw messages left after dropping redeliveries within one hour of publish
+    time.  Late messages count, too, and correct earlier decisions."""
     base = scratch_path(spark, "dedup")
-    raw = stream_table(spark, root, "raw_messages", max_files_per_trigger)
-    _await(P.dedup_stream(raw, os.path.join(base, "sink"), os.path.join(base, "checkpoint")))
-    return spark.read.parquet(os.path.join(base, "sink"))
+    sink = os.path.join(base, "sink")
+    _await(redelivery.dedup_stream(stream_table(spark, root, "raw_messages", max_files_per_trigger), sink,
+                                   os.path.join(base, "checkpoint")))
+    return redelivery.kept_messages(spark, sink)
 
 
 def topic_ingress_rate(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -113,3 +116,25 @@ def windowed_scores_stream(spark: SparkSession, root: str, max_files_per_trigger
     _await(score_windows_stream(stream_table(spark, root, "raw_messages", max_files_per_trigger), sink,
                                 os.path.join(base, "checkpoint")))
     return merged_score_windows(spark.read.parquet(sink))
+
+
+def raw_topic_to_lake(spark: SparkSession, root: str, store: str | None = None, start: str = "earliest",
+                      topics: str | None = None, most: int = BATCH_MESSAGES,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Takes raw comment messages through validation, cleaning, routing and
+    scoring into the results lake, with every topic in between published.
+
+    A further run with the same ``store`` goes on where the last one ended.
+    ``start`` holds for the first run.  ``topics`` is a folder or the address of
+    a message broker, from whose raw topic the messages then come."""
+    base = store or scratch_path(spark, "ingest")
+    tables = VersionedTables(spark, os.path.join(base, "lake"))
+    target = open_topics(topics or os.path.join(base, "topics"))
+    if isinstance(target, BrokerTopics):
+        raw = target.stream(spark, "raw", start, most)
+    else:
+        raw = from_position(stream_table(spark, root, "raw_messages", max_files_per_trigger),
+                            read_table(spark, root, "raw_messages"), start, os.path.join(base, "start"))
+    _await(ingest_stream(raw, target, tables, os.path.join(base, "checkpoint"), most))
+    return tables.read(SCORED).select("comment_id", "model_version", "task_type", "sentiment", "toxicity", "embedding",
+                                      "language", "processed_at", "dt")

@@ -23,12 +23,13 @@ def version_path(store: str, version: int) -> str:
     return os.path.join(store, f"version={version}")
 
 
-def newest_version(spark: SparkSession, store: str) -> int:
-    """Number of the newest completely written ``version=N`` table in
-    ``store``; 0 if there is none."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(store, "version=*", "_SUCCESS"))
+def newest_version(spark: SparkSession, store: str, complete: bool = True) -> int:
+    """Number of the newest ``version=N`` table in ``store``, by default among
+    the completely written ones; 0 if there is none."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(store, "version=*", "_SUCCESS" if complete else ""))
     found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
-    return max((int(st.getPath().getParent().getName().partition("=")[2]) for st in found or ()), default=0)
+    folders = [st.getPath().getParent() if complete else st.getPath() for st in found or ()]
+    return max((int(folder.getName().partition("=")[2]) for folder in folders), default=0)
 
 
 def table_path(root: str, name: str) -> str:

@@ -1,14 +1,18 @@
 """Windowed stream jobs over a topic that arrives as many files, one per
 micro-batch, so the watermark advances between batches."""
 
+import datetime as dt
 import os
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from compare import assert_same_rows, duck
 from quill.plans import streams
 from quill.plans.catalog import reference_sql
+from quill.streaming import redelivery
+from test_streams import _greedy_dedup
 
 
 def _split_topic(src_root: str, dst_root: str, parts: int = 6, order: str = "timestamp") -> None:
@@ -35,27 +39,27 @@ def test_windowed_streams_over_many_batches(spark, sf001, tmp_path, order):
         assert_same_rows(got, con.execute(sql[name]).fetchdf())
 
 
-def test_dedup_state_carries_across_batches(spark, sf001, tmp_path):
-    import pandas as pd
-
-    from quill.sources.tables import stream_table
-    from quill.streaming import pipelines as P
-    from test_streams import _greedy_dedup
-
+@pytest.mark.parametrize("order", ["timestamp", "partition", "offset", [("timestamp", "descending")]])
+def test_redeliveries_go_whatever_the_order_of_files(spark, sf001, tmp_path, order):
     root = str(tmp_path / "tables")
     os.makedirs(root)
-    _split_topic(sf001, root, parts=8)
-    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
-    P.dedup_stream(stream_table(spark, root, "raw_messages", max_files_per_trigger=1), sink, ckpt).awaitTermination()
-    got = spark.read.parquet(sink).toPandas()
-    raw = pd.read_parquet(os.path.join(sf001, "raw_messages.parquet"))
-    assert set(zip(got["partition"], got["offset"])) == _greedy_dedup(raw)
-    assert len(got) == len(set(zip(got["partition"], got["offset"])))
+    _split_topic(sf001, root, parts=8, order=order)
+    got = streams.dedup_stream(spark, root, max_files_per_trigger=1).toPandas()
+    pairs = list(zip(got["partition"], got["offset"]))
+    assert len(pairs) == len(set(pairs))
+    assert set(pairs) == _greedy_dedup(pd.read_parquet(os.path.join(sf001, "raw_messages.parquet")))
 
 
-def test_late_rows_do_not_stop_deduplication(spark, sf001, tmp_path):
-    root = str(tmp_path / "tables")
-    os.makedirs(root)
-    _split_topic(sf001, root, order="partition")
-    got = streams.dedup_stream(spark, root, max_files_per_trigger=1)
-    assert got.count() == got.select("partition", "offset").distinct().count() > 0
+def test_a_late_copy_changes_later_decisions(spark):
+    """A chain of copies 40 minutes apart: each new first copy turns it over."""
+    minute = [dt.datetime(2026, 2, 1) + dt.timedelta(minutes=m) for m in range(0, 400, 40)]
+    rows = [(0, i, t, b"k", b"v") for i, t in enumerate(minute)] + [(1, i, t, None, None) for i, t in enumerate(minute)]
+    for order in (rows, rows[::-1], rows[1::2] + rows[::2] + rows[:3]):
+        known = None
+        for batch_id, start in enumerate(range(0, len(order), 6)):
+            batch = spark.createDataFrame(order[start:start + 6], "partition int, offset long, timestamp timestamp, key binary, value binary")
+            made = [(*r, batch_id) for r in redelivery.decide_batch(batch, known, "1 hour").collect()]
+            decisions = made if known is None else decisions + made
+            known = spark.createDataFrame(decisions, redelivery.SCHEMA + ", batch_id long")
+        kept = redelivery.latest_decisions(known).where("kept").select("partition", "offset").collect()
+        assert sorted(map(tuple, kept)) == [(p, i) for p in (0, 1) for i in (0, 2, 4, 6, 8)]
