@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quill.functions import events
 from quill.operators.ordered import running_max_before, with_global_index
+from quill.sources.tables import path_exists
 
 # A cursor is (created_at in epoch microseconds, id); the origin precedes every row.
 ORIGIN = (0, 0)
@@ -84,21 +87,33 @@ def backfill_shards(comments: DataFrame, id_step: int = 100_000) -> DataFrame:
              "rows", "min_id", "max_id")
 
 
+def shard_path(topic_path: str, day: dt.datetime, id_start: int) -> str:
+    return os.path.join(topic_path, f"shard_day={day:%Y-%m-%d}", f"id_start={id_start}")
 
 
 def publish_shards(comments: DataFrame, topic_path: str, id_step: int = 100_000,
-                   shards: DataFrame | None = None) -> None:
-    """Publishes comments as raw events, one folder per shard.  Only the
-    given ``shards`` (day_start, id_start) are written when provided, and each
-    shard's folder is replaced on rerun, so shards load independently."""
-    rows = comments.withColumn("day_start", F.date_trunc("day", "created_at")) \
-        .withColumn("id_start", (F.floor(F.col("id") / id_step) * id_step).cast("long"))
-    if shards is not None:
-        rows = rows.join(shards.select("day_start", "id_start"), ["day_start", "id_start"], "left_semi")
-    msgs = publishable(rows, keep=("day_start", "id_start"))
-    msgs.withColumn("shard_day", F.date_format("day_start", "yyyy-MM-dd")).drop("day_start") \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("shard_day", "id_start").parquet(topic_path)
+                   shards: DataFrame | None = None, at_once: int = 8) -> None:
+    """Publishes comments as raw events, each shard in a folder and a job of
+    its own, ``at_once`` of them together.  A shard's filter reaches the source.
+
+    Completely written folders are the ledger: a rerun only publishes shards
+    that have none.  With ``shards`` (day_start, id_start) it publishes exactly
+    those, and again if they were finished."""
+    spark = comments.sparkSession
+    named = shards is not None
+    wanted = [(r.day_start, r.id_start) for r in (shards if named else backfill_shards(comments, id_step)).collect()]
+
+    def publish(shard: tuple[dt.datetime, int]) -> None:
+        day, start = shard
+        folder = shard_path(topic_path, day, start)
+        if not named and path_exists(spark, os.path.join(folder, "_SUCCESS")):
+            return
+        rows = comments.where((F.col("created_at") >= F.lit(day)) & (F.col("created_at") < F.lit(day + dt.timedelta(days=1)))
+                              & (F.col("id") >= start) & (F.col("id") < start + id_step))
+        publishable(rows).write.mode("overwrite").parquet(folder)
+
+    with ThreadPool(at_once) as pool:
+        pool.map(publish, wanted, chunksize=1)
 
 
 def publishable(rows: DataFrame, keep=()) -> DataFrame:

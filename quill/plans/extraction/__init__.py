@@ -29,9 +29,13 @@ def late_commit_rows(spark: SparkSession, root: str) -> DataFrame:
     return extract.late_commits(_comments(spark, root), 600.0)
 
 
-def backfill_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Day-by-id-range shards of the comments table with row counts."""
-    return extract.backfill_shards(_comments(spark, root), 100_000)
+def backfill_shards(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Publishes the comments table as raw events, one shard of a day and a
+    range of ids at a time, and gives the shards with their row counts.  A
+    further run with the same ``store`` only publishes unfinished shards."""
+    comments = _comments(spark, root)
+    extract.publish_shards(comments, os.path.join(store or scratch_path(spark, "backfill"), "raw"), 100_000)
+    return extract.backfill_shards(comments, 100_000)
 
 
 def incremental_extract(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
