@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quill.operators.ordered import running_totals
+
 
 def votes(labels: DataFrame, field: str) -> DataFrame:
     """One vote per (comment_id, reviewer_id): the ``field`` value of the
@@ -89,3 +91,21 @@ def reviewer_agreement(labels: DataFrame) -> DataFrame:
         F.count_if(F.col("vote") == F.col("_maj")).alias("agreed"),
     ).withColumn("agreement", F.try_divide(F.col("agreed").cast("double"),
                                            F.when(F.col("compared") > 0, F.col("compared"))))
+
+
+def best_thresholds(scores: DataFrame, truth: DataFrame) -> DataFrame:
+    """Per model version, the toxicity threshold with the greatest F1 against
+    the reviewers' majority (ties to the greater threshold), with its counts.
+
+    Sorted from the most toxic score down, running totals give the counts at
+    every score that occurs, so all thresholds cost one pass."""
+    rows = scores.join(truth, "comment_id")
+    at = rows.groupBy("model_version", "toxicity").agg(
+        F.count("*").alias("above"), F.sum("label").cast("long").alias("tp"))
+    totals = at.groupBy("model_version").agg(F.sum("above").alias("labeled"), F.sum("tp").alias("toxic")).where("toxic > 0")
+    swept = running_totals(at, "model_version", "toxicity", ["above", "tp"]).join(totals, "model_version")
+    f1 = 2 * F.col("tp") / (F.col("above") + F.col("toxic"))
+    best = swept.withColumn("f1", f1).groupBy("model_version", "labeled", "toxic").agg(
+        F.max_by(F.struct("toxicity", "above", "tp", "f1"), F.struct("f1", "toxicity")).alias("b"))
+    return best.select("model_version", "labeled", F.col("b.toxicity").alias("threshold"), "b.tp",
+                       (F.col("b.above") - F.col("b.tp")).alias("fp"), (F.col("toxic") - F.col("b.tp")).alias("fn"), "b.f1")

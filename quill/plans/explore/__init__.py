@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quill.functions import text as T
 from quill.operators import similarity
 from quill.operators.clean import cleaned_source_comments
 from quill.operators.score import with_scores
@@ -29,3 +31,15 @@ def approx_similar_comments(spark: SparkSession, root: str) -> DataFrame:
     """For each comment, up to five most similar comments with cosine of at
     least 0.98, found approximately."""
     return similarity.similar_pairs(_embedded(spark, root), 0.98, 5)
+
+
+def comment_topic_terms(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most distinctive tokens of each embedding cluster, with its
+    centroid, so that the clusters can be read."""
+    kept = cleaned_source_comments(read_table(spark, root, "comments")).select("comment_id", "text")
+    assigned, centers = similarity.fit_clusters(_embedded(spark, root), k=8)
+    tokens = kept.select("comment_id", F.explode(T.tokens("text")).alias("token"))
+    terms = similarity.distinctive_tokens(tokens, assigned.select("comment_id", "cluster"))
+    centroid = F.array(*[F.array(*[F.lit(x) for x in c]) for c in centers])[F.col("cluster")]
+    return terms.select(F.col("cluster").cast("int").alias("cluster"), centroid.alias("centroid"), "size", "rank", "token",
+                        "comments", "excess")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quill.operators import labels as L
 from quill.operators import learn
 from quill.operators.clean import cleaned_source_comments
+from quill.operators.results import parse_results, upsert_results
 from quill.operators.score import with_scores
 from quill.session import scratch_path
 from quill.sources.tables import read_table
@@ -71,3 +72,10 @@ def reviewer_agreement(spark: SparkSession, root: str) -> DataFrame:
     """How often each reviewer's toxicity vote matches the other reviewers'
     majority, for reviewer quality control."""
     return L.reviewer_agreement(_labels(spark, root))
+
+
+def tune_toxicity_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity threshold of each model version that agrees best with
+    reviewers, to be set before the version is rolled out."""
+    scores = upsert_results(parse_results(read_table(spark, root, "results_feed")))
+    return L.best_thresholds(scores.select("comment_id", "model_version", "toxicity"), L.toxicity_truth(_labels(spark, root)))

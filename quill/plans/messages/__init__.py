@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from quill.operators import messages as M
 from quill.operators import results as R
 from quill.operators.clean import clean_comments
+from quill.operators.repairs import publish_repaired, repaired_letters
 from quill.operators.score import predict
 from quill.session import scratch_path
 from quill.sources.tables import newest_version, read_table, version_path
+from quill.sources.versions import VersionedTables
 from quill.streaming.pipelines import clean_and_route
 
 
@@ -122,3 +124,13 @@ def replay_range(spark: SparkSession, root: str, start: str = REPLAY_START, end:
         R.upsert_results(scored, existing).write.mode("overwrite").parquet(version_path(store, version))
     return spark.read.parquet(version_path(store, version)).filter(F.col("model_version") == model_version).select(
         "comment_id", "sentiment", "toxicity", "embedding", "model_version")
+
+
+def dead_letter_replay(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Dead letters after the latest repair that producers sent, with the
+    reason that still holds.  Those that now pass are published to the raw topic
+    in ``store``; a further run there publishes only what is new."""
+    tables = VersionedTables(spark, store or scratch_path(spark, "replayed-letters"))
+    letters = repaired_letters(_raw(spark, root), read_table(spark, root, "dead_letter_fixes")).persist()
+    publish_repaired(tables, letters)
+    return letters.select("topic", "partition", "offset", "value", "reason")

@@ -1,8 +1,12 @@
 """Embedding clusters and approximate neighbours against brute force."""
 
+from collections import Counter
+
 import numpy as np
 
+from quill.operators.clean import cleaned_source_comments
 from quill.plans import explore
+from quill.sources.tables import read_table
 
 
 def test_similar_comments_against_brute_force(spark, sf001):
@@ -39,3 +43,24 @@ def test_kmeans_assigns_every_scored_comment(spark, sf001):
     emb = explore._embedded(spark, sf001).toPandas()
     assert set(out["comment_id"]) == set(emb["comment_id"])
     assert out["cluster"].between(0, 7).all() and (out["distance"] >= 0).all()
+
+
+def test_topic_terms_equal_plain_counts(spark, sf001):
+    got = explore.comment_topic_terms(spark, sf001).toPandas()
+    emb = explore._embedded(spark, sf001).toPandas()
+    texts = {r["comment_id"]: set(r["text"].split()) for r in cleaned_source_comments(
+        read_table(spark, sf001, "comments")).select("comment_id", "text").toPandas().to_dict("records")}
+    vectors = np.stack(emb["embedding"].to_numpy()).astype(np.float64)
+    centers = got.drop_duplicates("cluster").set_index("cluster")["centroid"]
+    apart = np.stack([np.linalg.norm(vectors - np.array(c), axis=1) for c in centers])
+    near = np.array(centers.index)[apart.argmin(axis=0)]
+    assert len(centers) >= 2
+    assert (apart.min(axis=0) ** 2).sum() <= ((vectors - vectors.mean(axis=0)) ** 2).sum()
+    for cluster, rows in got.groupby("cluster"):
+        inside = [texts[i] for i in emb["comment_id"][near == cluster]]
+        outside = [texts[i] for i in emb["comment_id"][near != cluster]]
+        held, other = (Counter(t for tokens in side for t in tokens) for side in (inside, outside))
+        excess = {t: n / len(inside) - other[t] / max(1, len(outside)) for t, n in held.items()}
+        best = sorted((t for t in excess if excess[t] > 0), key=lambda t: (-excess[t], t))[:10]
+        assert rows.sort_values("rank")["token"].tolist() == best
+        assert rows.sort_values("rank")["comments"].tolist() == [held[t] for t in best]
