@@ -16,6 +16,7 @@ from quill.llm.columns import bound, record, without
 from quill.session import ensure_checkpoint_dir
 
 FIELD = "<*>"
+OWN_SHARE = 0.25  # of its lines; documents that differ in fewer are near copies
 
 
 def _leaf(line: Column, depth: int) -> Column:
@@ -27,33 +28,47 @@ def _token_count(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
+def _part(line_hash: Column) -> Column:
+    """A piece of a hash, small enough to add up."""
+    return F.pmod(line_hash, F.lit(1 << 40))
+
+
+def _marks(docs: DataFrame, key: Column, text: str) -> DataFrame:
+    """Per document, from its lines that aren't blank: their number, the
+    ``total`` of their hashes, and ``ends``, from the smallest and largest hash."""
+    hashes = bound(F.split(F.col(text), "\n"), lambda lines: F.transform(
+        F.filter(F.transform(lines, lambda line: F.trim(line)), lambda line: line != ""), lambda line: F.xxhash64(line)))
+    mark = bound(hashes, lambda all_: record(
+        size=F.size(all_), ends=F.xxhash64(F.array_min(all_), F.array_max(all_)),
+        total=F.aggregate(all_, F.lit(0).cast("long"), lambda total, h: total + _part(h))))
+    return docs.select(key.alias("row_key"), mark.alias("mark")).select("row_key", "mark.*")
+
+
 def _lines(docs: DataFrame, key: Column, text: str, depth: int) -> DataFrame:
-    """One row per line that isn't blank.  ``origin`` stands for the document in
-    counts: the smallest and the largest hash among its other lines.  Copies
-    share both and near copies mostly do, while one line that different
-    documents share can't be both."""
-    lines = F.split(F.col(text), "\n")
-    hashes = F.transform(F.filter(F.transform(lines, lambda line: F.trim(line)), lambda line: line != ""),
-                         lambda line: F.xxhash64(line))
-    ends = bound(F.array_sort(F.array_distinct(hashes)), lambda all_: record(
-        low=F.get(all_, F.lit(0)), second=F.get(all_, F.lit(1)),
-        last_but_one=F.get(all_, F.size(all_) - 2), high=F.get(all_, F.size(all_) - 1)))
+    """One row per line that isn't blank."""
     # Whole-text values come first; beside posexplode they would be computed for every line.
-    rows = docs.select(key.alias("row_key"), ends.alias("ends"), lines.alias("lines"))
-    rows = rows.select("row_key", "ends", F.posexplode("lines").alias("at", "raw")).select(
-        "row_key", "at", "ends", F.trim("raw").alias("line")).where(F.col("line") != "")
-    rows = rows.withColumn("line_hash", F.xxhash64("line"))
-    low = F.when(F.col("ends.low") == F.col("line_hash"), F.col("ends.second")).otherwise(F.col("ends.low"))
-    high = F.when(F.col("ends.high") == F.col("line_hash"), F.col("ends.last_but_one")).otherwise(F.col("ends.high"))
-    return rows.select("row_key", "at", "line", "line_hash", _leaf(F.col("line"), depth).alias("leaf"),
-                       F.xxhash64(low, high).alias("origin"))
+    rows = docs.select(key.alias("row_key"), F.xxhash64(text).alias("row_text"), F.split(F.col(text), "\n").alias("lines"))
+    rows = rows.select("row_key", "row_text", F.posexplode("lines").alias("at", "raw")).select(
+        "row_key", "row_text", "at", F.trim("raw").alias("line")).where(F.col("line") != "")
+    return rows.select("row_key", "row_text", "at", "line", F.xxhash64("line").alias("line_hash"), _leaf(F.col("line"), depth).alias("leaf"))
+
+
+def _origins(followed: DataFrame, marks: DataFrame) -> DataFrame:
+    """What stands for a document in counts.  If lines that follow no template
+    make up ``OWN_SHARE`` of it or more, they do: different documents differ
+    there, whatever they share.  In copies and near copies nearly all lines
+    recur, and the ends stand for them, which they mostly have in common."""
+    met = followed.groupBy("row_key").agg(F.count("*").alias("n"), F.sum(_part(F.col("line_hash"))).alias("sum"))
+    own = F.col("size") - F.col("n")
+    return met.join(marks, "row_key").select("row_key", F.when(
+        own >= OWN_SHARE * F.col("size"), F.xxhash64(F.col("total") - F.col("sum"), own)).otherwise(F.col("ends")).alias("origin"))
 
 
 def _templates(lines: DataFrame, least_documents: int, constant_share: float) -> DataFrame:
     """``line_hash`` and ``template`` of the lines in leaves that enough
-    documents reach.  Equal lines are one row from the start, so a line that a
+    different texts reach.  Equal lines are one row from the start, so a line that a
     third of the corpus has costs no more than any other."""
-    leaves = (lines.groupBy("leaf").agg(F.count("*").alias("n"), F.min("origin").alias("low"), F.max("origin").alias("high"))
+    leaves = (lines.groupBy("leaf").agg(F.count("*").alias("n"), F.min("row_text").alias("low"), F.max("row_text").alias("high"))
               .where((F.col("n") >= least_documents) & (F.col("low") != F.col("high"))).select("leaf"))
     distinct = (lines.join(leaves, "leaf", "left_semi").groupBy("leaf", "line_hash")
                 .agg(F.first("line").alias("line"), F.count("*").alias("n")))
@@ -85,11 +100,10 @@ def drop_template_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     key = F.xxhash64(doc_id, text)
     lines = _lines(docs, key, text, depth)
     templates = _templates(lines, least_documents, constant_share).checkpoint()
-    followed = lines.select("row_key", "at", "line_hash", "origin").join(templates, "line_hash")
-    recurring = (followed.select("template", "origin").distinct().groupBy("template").count()
-                 .where(F.col("count") >= least_documents).select("template"))
-    dropped = (lines.select("row_key", "at", "line_hash")
-               .join(templates.join(recurring, "template", "left_semi"), "line_hash", "left_semi")
+    followed = lines.select("row_key", "at", "line_hash").join(templates, "line_hash").checkpoint()
+    recurring = (followed.join(_origins(followed, _marks(docs, key, text)), "row_key").select("template", "origin").distinct()
+                 .groupBy("template").count().where(F.col("count") >= least_documents).select("template"))
+    dropped = (followed.join(recurring, "template", "left_semi")
                .groupBy("row_key").agg(F.collect_set("at").alias("gone")))
     rest = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     joined = docs.select(F.struct(*rest).alias("row"), key.alias("row_key")).join(dropped, "row_key", "left")
