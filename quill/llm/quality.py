@@ -34,7 +34,7 @@ SIZE = len(FEATURES)
 COVERED = 0.51  # part of a group that the estimate rests on; bad texts can make up nearly all the rest
 WIDENED = 1.887  # makes the scatter of the nearer 51 % that of all, for 5 normal features
 STEPS = 6
-LEAST_GROUP = 100  # smaller groups are judged by their language, or by the whole corpus
+PRIOR = 100  # texts that a group's language, or the corpus, counts for in its estimate
 LIMIT = 25.7  # squared distance that one in ten thousand texts would exceed, were the features normal
 BINS_PER_LOG = 20
 LOWER = [(i, j) for i in range(SIZE) for j in range(i + 1)]
@@ -115,27 +115,44 @@ def _distance(features: list[Column]) -> Column:
     return sum((row * row for row in rows), F.lit(0.0))
 
 
-def _whitened(moments: DataFrame) -> DataFrame:
+def _scatter(moments: DataFrame) -> DataFrame:
     """From ``n``, sums ``s_i`` and sums of products ``p_i_j`` of each group:
-    ``centre`` and ``whiten``."""
+    ``centre``, and the lower half of ``scatter`` row by row."""
     mean = [F.col(f"s_{i}") / F.col("n") for i in range(SIZE)]
-    out = moments.select("group", "rows", F.array(*mean).alias("centre"), *[
-        (WIDENED * (F.col(f"p_{i}_{j}") / F.col("n") - mean[i] * mean[j]) + (FLOORS[i] ** 2 if i == j else 0)).alias(f"c_{i}_{j}")
-        for i, j in LOWER])
-    for i, j in LOWER:  # Cholesky factor
-        rest = F.col(f"c_{i}_{j}") - sum((F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)), F.lit(0.0))
+    return moments.select("group", "rows", F.array(*mean).alias("centre"), F.array(*[
+        WIDENED * (F.col(f"p_{i}_{j}") / F.col("n") - mean[i] * mean[j]) + (FLOORS[i] ** 2 if i == j else 0)
+        for i, j in LOWER]).alias("scatter"))
+
+
+def _whitened(groups: DataFrame) -> DataFrame:
+    """Adds ``whiten``, the inverse of the Cholesky factor of ``scatter``."""
+    out = groups
+    for at, (i, j) in enumerate(LOWER):  # Cholesky factor
+        rest = F.col("scatter")[at] - sum((F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)), F.lit(0.0))
         out = out.withColumn(f"l_{i}_{j}", F.sqrt(rest) if i == j else rest / F.col(f"l_{j}_{j}"))
     for j in range(SIZE):  # its inverse, column by column
         for i in range(j, SIZE):
             rest = F.lit(1.0 if i == j else 0.0) - sum(
                 (F.col(f"l_{i}_{k}") * F.col(f"w_{k}_{j}") for k in range(j, i)), F.lit(0.0))
             out = out.withColumn(f"w_{i}_{j}", rest / F.col(f"l_{i}_{i}"))
-    return out.select("group", "rows", "centre", F.array(*[F.col(f"w_{i}_{j}") for i, j in LOWER]).alias("whiten"))
+    return out.select(*groups.columns, F.array(*[F.col(f"w_{i}_{j}") for i, j in LOWER]).alias("whiten"))
+
+
+def _blended(own: Column, wider: Column) -> Column:
+    """An estimate drawn toward that of a wider group as if ``PRIOR`` texts of
+    the latter were in it; the smaller a group, the more it follows."""
+    rows = F.coalesce(own["rows"], F.lit(0))
+    weight = rows / (rows + PRIOR)
+
+    def mixed(name: str) -> Column:
+        return F.zip_with(F.coalesce(own[name], wider[name]), wider[name], lambda x, y: weight * x + (1 - weight) * y)
+
+    return record(centre=mixed("centre"), scatter=mixed("scatter"))
 
 
 def estimate_groups(measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
     """Centre and scatter per group of the texts that pass the base rules:
-    columns ``group``, ``rows``, ``centre`` and ``whiten``.
+    columns ``group``, ``rows``, ``centre`` and ``scatter``.
 
     Starts from medians and the floors, then repeats concentration steps.
     """
@@ -159,9 +176,9 @@ def estimate_groups(measured: DataFrame, lang: str = "lang", source: str = "sour
             "*", "sum(n) over (partition by group order by bin) - n as passed").where(F.col("passed") < COVERED * F.col("rows"))
         # Copies share a bin, so of the last one only the part that is still needed counts.
         share = F.least(F.lit(1.0), (COVERED * F.col("rows") - F.col("passed")) / F.col("n"))
-        groups = _whitened(nearer.withColumn("share", share).groupBy("group", "rows").agg(
-            *[F.sum(F.col(name) * F.col("share")).alias(name) for name in sums]))
-    return stored(groups, "quality-groups")
+        groups = _whitened(_scatter(nearer.withColumn("share", share).groupBy("group", "rows").agg(
+            *[F.sum(F.col(name) * F.col("share")).alias(name) for name in sums])))
+    return stored(groups.drop("whiten"), "quality-groups")
 
 
 def judge(measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
@@ -170,17 +187,23 @@ def judge(measured: DataFrame, lang: str = "lang", source: str = "source") -> Da
     A text fails the base rules with under 50 words or if over half of its
     words are in repeated three-word windows.  Others are kept unless their
     squared distance from their group's centre exceeds ``LIMIT``.  A group is a
-    language and source, null being a value like others; with fewer than
-    ``LEAST_GROUP`` texts its language counts, then the corpus, and in a corpus
-    smaller than that only the base rules hold.  ``measured`` is read twice.
+    language and source, null being a value like others.  Its estimate is drawn
+    toward that of its language, and that toward the whole corpus, the more so
+    the fewer texts it has; a small corpus widens all of them.  ``measured`` is
+    read twice.
     """
     numbers = stored(measured.select(lang, source, *STATISTICS), "text-statistics")
-    known = estimate_groups(numbers, lang, source).where(F.col("rows") >= LEAST_GROUP)
+    known = estimate_groups(numbers, lang, source)
     levels = _groups(lang, source)
     wanted = numbers.select(levels[0].alias("own"), F.posexplode(F.array(*levels)).alias("level", "group")).distinct()
-    chosen = (wanted.join(known, "group").groupBy("own")
-              .agg(F.min_by(F.struct("centre", "whiten"), "level").alias("estimate")))
-    chosen = stored(chosen.select("own", "estimate.centre", "estimate.whiten"), "quality-estimates")
+    estimate = F.struct("rows", "centre", "scatter")
+    found = wanted.join(known, "group").groupBy("own").agg(
+        *[F.max(F.when(F.col("level") == i, estimate)).alias(name) for i, name in enumerate(("group", "language", "corpus"))])
+    blended = found.withColumn("language", _blended(F.col("language"), F.col("corpus"))).withColumn(
+        "group", _blended(F.col("group"), F.col("language")))
+    unsure = 1 + PRIOR / F.col("corpus.rows")
+    chosen = _whitened(blended.select("own", "group.centre", F.transform("group.scatter", lambda x: x * unsure).alias("scatter")))
+    chosen = stored(chosen.drop("scatter"), "quality-estimates")
     judged = measured.withColumn("own", levels[0]).join(chosen, "own", "left").withColumns(
         {"base_failed": _base_failed(), "distance": _distance(_features())})
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= LIMIT, F.lit(True))).drop(
