@@ -14,6 +14,7 @@ import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -41,20 +42,46 @@ def _shingles(words: list[str], size: int) -> set[tuple[str, ...]]:
     return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)} if size else set()
 
 
+Item = tuple[str, list[str], list[str]]
+
+
+def split_words(items: list[tuple[str, str, str]]) -> list[Item]:
+    """Items as words, without those that are too short to tell a leak."""
+    split = [(item, words_of(question), words_of(answer)) for item, question, answer in items]
+    return [x for x in split if len(x[1]) + len(x[2]) >= SHINGLE]
+
+
+@dataclass
+class TermStatistics:
+    """What BM25 has to know about all items, however many indexes hold them."""
+
+    items: int = 0
+    words: int = 0
+    found: Counter = field(default_factory=Counter)  # items that hold a term
+
+    def add(self, items: list[Item]) -> TermStatistics:
+        for _, question, answer in items:
+            self.items += 1
+            self.words += len(question) + len(answer)
+            self.found.update({*question, *answer})
+        return self
+
+
 class ItemIndex:
     """BM25 index over (id, question, answer) items.  Impacts are divided by
-    the item's score against itself, so that one threshold fits all items."""
+    the item's score against itself, so that one threshold fits all items.
+    ``known`` has the statistics if these are not all items."""
 
-    def __init__(self, items: list[tuple[str, str, str]]):
-        self.items = [(item, words_of(question), words_of(answer)) for item, question, answer in items]
-        self.items = [x for x in self.items if len(x[1]) + len(x[2]) >= SHINGLE]
+    def __init__(self, items: list[tuple[str, str, str]], known: TermStatistics | None = None):
+        self.items = split_words(items)
+        known = known or TermStatistics().add(self.items)
         self.items.sort(key=lambda x: (len(x[1]) + len(x[2]), x))  # alike in length, so in impacts
         counts = [Counter(question + answer) for _, question, answer in self.items]
         lengths = [sum(c.values()) for c in counts]
         self.longest = max(lengths, default=0)
-        mean = sum(lengths) / max(1, len(lengths))
-        found = Counter(term for c in counts for term in c)
-        rarity = {term: math.log(1 + (len(counts) - n + 0.5) / (n + 0.5)) for term, n in found.items()}
+        mean = known.words / max(1, known.items)
+        held = {term for c in counts for term in c}
+        rarity = {term: math.log(1 + (known.items - n + 0.5) / (n + 0.5)) for term in held for n in [known.found[term]]}
         postings = defaultdict(list)
         for number, (c, length) in enumerate(zip(counts, lengths)):
             impact = {t: rarity[t] * n * (K1 + 1) / (n + K1 * (1 - B + B * length / mean)) for t, n in c.items()}
@@ -169,10 +196,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", output: st
     length = F.size(F.split(F.concat_ws(" ", "question", "answer"), r"\s+"))
     groups = 1 + (sized.agg(F.sum(length)).first()[0] or 0) // INDEX_WORDS
     found = docs.withColumn(output, F.lit(None).cast(LEAKS))
-    for group in range(groups):
+
+    def items_of(group: int) -> list[tuple[str, str, str]]:
         mine = sized.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(groups)) == group)
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(sorted(
-            (tuple(v or "" for v in row) for row in mine.collect()))))
+        return sorted(tuple(v or "" for v in row) for row in mine.collect())
+
+    known = TermStatistics()
+    for group in range(groups):
+        known.add(split_words(items_of(group)))
+    for group in range(groups):
+        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(items_of(group), known))
 
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
