@@ -6,6 +6,7 @@ Each takes the session and the folder that holds the tables as Parquet.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,6 +124,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 def without_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Documents with personal data replaced by surrogates.  The key comes from
-    ``SURROGATE_KEY``; whoever knows it could test guesses of real values."""
-    key = os.environ.get("SURROGATE_KEY", "documents").encode()
+    ``SURROGATE_KEY``; whoever knows it could test guesses of real values.
+    Without one, a random key is drawn and forgotten, and further runs give other
+    surrogates."""
+    key = os.environ.get("SURROGATE_KEY", "").encode() or secrets.token_bytes(32)
     return surrogates.replace_personal_data(documents(spark, root).select("doc_id", "text"), key)

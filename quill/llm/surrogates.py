@@ -173,10 +173,33 @@ def _in_format(original: str, kind: str, replacement: str) -> str:
     return replacement.upper() if original.isupper() and kind in ("email", "secret") else replacement
 
 
-def _initial(value: str, known: dict[tuple[str, str], str], key: bytes) -> str:
-    """That of the surrogate for a given name in the same text, else a drawn one."""
-    return next((new[0] for (kind, name), new in sorted(known.items()) if kind.startswith("given") and name[0] == value),
-                surrogate(key, "initial", value, 0))
+def _next_letter(letter: str, key: bytes) -> str:
+    """The letter after this one in a keyed order of its alphabet.  No letter
+    stays, and no two become the same."""
+    alphabet = next((a for a in ALPHABETS if letter in a), None)
+    if alphabet is None:
+        return surrogate(key, "initial", letter, 0)
+    order = sorted(alphabet, key=lambda c: hmac.new(key, f"initial\n{c}".encode(), hashlib.sha256).digest())
+    return order[(order.index(letter) + 1) % len(order)]
+
+
+def _initials(found: list[tuple[str, str, int, int]], known: dict[tuple[str, str], str], key: bytes) -> dict[str, str]:
+    """Replacements of a text's initials, all different: that of the surrogate
+    for a given name in the same text, else the next free letter."""
+    chosen, free = {}, []
+    for value in sorted({value for kind, value, *_ in found if kind == "initial"}):
+        given = next((new for (kind, name), new in sorted(known.items()) if kind.startswith("given") and name[0] == value), "")
+        if given and given[0] not in chosen.values():
+            chosen[value] = given[0]
+        else:
+            free.append(value)
+    for value in free:
+        letter = _next_letter(value, key)
+        for _ in range(len(chosen)):
+            if letter in chosen.values():
+                letter = _next_letter(letter, key)
+        chosen[value] = letter
+    return chosen
 
 
 def _draw_all(found: DataFrame, key: bytes) -> DataFrame:
@@ -190,15 +213,18 @@ def _draw_all(found: DataFrame, key: bytes) -> DataFrame:
 
 def choose_surrogates(distinct: DataFrame, key: bytes) -> DataFrame:
     """One surrogate per distinct (``kind``, ``value``), all different from
-    each other and from every real value."""
-    distinct = stored(distinct, "entities")
-    open_, chosen = distinct.withColumn("attempt", F.lit(0)), None
+    each other and from every real value of their kind; given names are one kind
+    here, whatever their script and gender."""
+    distinct = stored(distinct.withColumn("family", F.substring_index("kind", " ", 1)), "entities")
+    open_, chosen = distinct.select("kind", "value", F.lit(0).alias("attempt")), None
     while True:
         drawn = _draw_all(open_, key)
         drawn = stored(drawn if chosen is None else chosen.unionByName(drawn), "surrogates")
-        real = distinct.select("kind", F.col("value").alias("surrogate"), F.lit(True).alias("real"))
-        owners = drawn.groupBy("kind", "surrogate").agg(F.min(F.struct("attempt", "value")).alias("owner"))
-        checked = drawn.join(owners, ["kind", "surrogate"]).join(real, ["kind", "surrogate"], "left")
+        drawn = drawn.withColumn("family", F.substring_index("kind", " ", 1))
+        real = distinct.select("family", F.col("value").alias("surrogate"), F.lit(True).alias("real")).distinct()
+        owners = drawn.groupBy("family", "surrogate").agg(F.min(F.struct("attempt", "value", "kind")).alias("owner"))
+        checked = drawn.join(owners, ["family", "surrogate"]).join(real, ["family", "surrogate"], "left")
+        # One value may have several kinds, such as a name that women and men have.
         good = F.col("real").isNull() & (F.col("owner.value") == F.col("value"))
         checked = stored(checked.select("kind", "value", "attempt", "surrogate", good.alias("good")), "surrogates")
         chosen = checked.where("good").drop("good")
@@ -238,8 +264,9 @@ def replace_personal_data(docs: DataFrame, key: bytes, doc_id: str = "doc_id", t
                 for t, pairs in zip(rows["text"].to_pylist(), rows["pairs"].to_pylist()):
                     known = {(p["kind"], p["value"]): p["surrogate"] for p in pairs}
                     parts, at, found = [], 0, entities(t)
+                    initials = _initials(found, known, key)
                     for kind, value, start, end in found:
-                        new = _initial(value, known, key) if kind == "initial" else known[kind, value]
+                        new = initials[value] if kind == "initial" else known[kind, value]
                         parts += [t[at:start], _in_format(t[start:end], kind, new)]
                         at = end
                     texts.append("".join([*parts, t[at:]]))
