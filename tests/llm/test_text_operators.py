@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 import tiktoken
@@ -106,6 +107,19 @@ def test_more_initials_than_free_letters_get_surrogates(spark):
     assert len({r.surrogate for r in chosen} - {r.value for r in chosen}) == len(rows)
 
 
+def test_people_stay_apart_by_initial_and_given_name(spark):
+    # Made-up names.
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    texts = [f"Mr {c}. Smith came." for c in letters] + [" ".join(f"Mr {c}. Smith came." for c in letters)]
+    got = [r.text for r in surrogates.replace_personal_data(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), b"key").orderBy("doc_id").collect()]
+    assert len({t.split()[1] for t in got[:26]}) == len(set(got[26].split()[1::4])) == 26
+    assert not any(t.split()[1] == f"{c}." for c, t in zip(letters, got))
+    names = [(f"given latin {g}".strip(), f"name{i}{g}") for i in range(8) for g in ("m", "f", "")]
+    chosen = surrogates.choose_surrogates(spark.createDataFrame(names, surrogates.ENTITY), b"key").collect()
+    assert len({r.surrogate for r in chosen}) == len(names)
+
+
 def test_one_person_reads_as_one_however_named(spark):
     # Made-up names.
     texts = ["Mr Smith met Mr. John Smith. Later, Smith's friend J. Smith left, and John stayed.", "Mr. J. Smith came.",
@@ -130,6 +144,24 @@ def test_footer_goes_from_documents_with_blank_lines_and_a_shared_header(spark):
         assert {r.doc_id: r.text for r in got.collect()} == {i: "\n".join(["", *own[i], ""]) for i in range(5)}
 
 
+@pytest.mark.parametrize("pages, shared", [(6, 10), (10, 10), (5, 3)])
+def test_pages_with_many_shared_lines_lose_all_of_them(spark, pages, shared):
+    for site in range(5):
+        common = [f"part {'abcdefghij'[i]} of site {'vwxyz'[site]} stands everywhere" for i in range(shared)]
+        own = [[f"{w} {'abcdefghij'[p]} tells {'vwxyz'[site]} story" for w in ("one", "two", "six", "ten", "new")] for p in range(pages)]
+        own = [[f"{line} {'klmnopqrst'[p]}" for line in lines] for p, lines in enumerate(own)]
+        docs = spark.createDataFrame([(p, "\n".join([*common, *lines])) for p, lines in enumerate(own)], "doc_id long, text string")
+        got = {r.doc_id: r.text for r in line_templates.drop_template_lines(docs).collect()}
+        assert all(line not in text for text in got.values() for line in common)
+
+
+def test_copies_and_near_copies_keep_their_lines(spark):
+    lines = [f"line {c} tells a story of its own" for c in "abcdefghij"]
+    texts = ["\n".join(lines)] * 6 + ["\n".join([*lines[:4], f"here copy {c} differs", *lines[5:]]) for c in "uvwxyz"]
+    got = line_templates.drop_template_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sorted(r.text for r in got.collect()) == sorted(texts)
+
+
 def test_short_template_lines_go(spark):
     texts = [f"story {'abcde'[i]} of {'vwxyz'[i]} alone\nRead on.\nPage {i}\nMenu" for i in range(5)]
     got = line_templates.drop_template_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
@@ -146,6 +178,52 @@ def test_odd_copies_of_a_third_are_rejected(spark):
     assert kept == set(range(400))
 
 
+def test_verdicts_do_not_jump_with_the_size_of_a_group(spark):
+    random.seed(8)
+    rows = [("a", int(random.gauss(300, 40)), random.gauss(5, 0.3)) for _ in range(600)]
+    small = [("b", int(random.gauss(500, 40)), random.gauss(6, 0.3)) for _ in range(101)]
+
+    def distance(size):
+        made = [(i, "en", s, n, int(n * length), 0, 0, 0, 10) for i, (s, n, length) in enumerate([*rows, *small[:size], ("b", 600, 9.0)])]
+        measured = spark.createDataFrame(made, "doc_id long, lang string, source string, " + ", ".join(
+            f"{name} long" for name in quality.STATISTICS))
+        return max(quality.judge(measured).collect(), key=lambda r: r.doc_id).distance
+
+    before, after = distance(98), distance(101)
+    assert abs(before - after) < 0.1 * after
+
+
+def test_items_score_alike_in_one_index_or_many(spark, monkeypatch):
+    random.seed(9)
+    words = [f"word{i}" for i in range(300)]
+    items = [(str(i), " ".join(random.choices(words, k=14)), " ".join(random.choices(words, k=6))) for i in range(60)]
+    texts = [f"{PROSE} {q} {a} {PROSE}" for _, q, a in items[:20]] + [PROSE]
+    frames = [spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+              spark.createDataFrame(items, "item_id string, question string, answer string")]
+
+    def found():
+        return {r.doc_id: sorted((x["item"], round(x["score"], 9)) for x in r.leaks) for r in decontaminate.find_leaks(*frames).collect()}
+
+    whole = found()
+    assert all((str(i), 1.0) in whole[i] for i in range(20)) and not whole[20]
+    monkeypatch.setattr(decontaminate, "INDEX_WORDS", 200)
+    assert found() == whole
+
+
+def test_search_finds_what_scoring_every_item_finds():
+    random.seed(10)
+    words = [f"w{i}" for i in range(40)]
+    index = decontaminate.ItemIndex([(str(i), " ".join(random.choices(words, k=9)), "") for i in range(80)])
+    for _ in range(300):
+        terms = sorted({index.terms.get(w, 0) for w in random.choices(words, k=12)} - {0})
+        scores = Counter()
+        for term in terms:
+            for number, value in index.postings[term]:
+                scores[number] += value
+        expected = sorted(n for n, score in scores.items() if score >= 0.5)
+        assert sorted(n for n, _ in index.search(terms, 0.5)) == expected
+
+
 def test_passages_of_any_number_of_sentences_go(spark):
     long = "One sentence that goes on" + " and on" * 25 + ". "
     chain = "We ran far. It was late. Nobody saw us. The dog slept. All was well. "
