@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quill.operators.ordered import in_blocks, running_totals, with_global_index
+
 
 def batches(telemetry: DataFrame) -> DataFrame:
     """Each batch once (reports sharing a batch_id are copies)."""
@@ -90,8 +92,12 @@ def reliability(telemetry: DataFrame, width: str = "5 minutes") -> DataFrame:
                                             F.when(F.col("records") != 0, F.col("records"))))
 
 
-def _per_worker(order=("ts", "batch_id")):
-    return Window.partitionBy("worker").orderBy(*order)
+WORKER_ORDER = ["worker", "ts", "batch_id"]
+
+
+def _per_worker():
+    """A worker's reports in order, within a block: a long history is cut over tasks."""
+    return Window.partitionBy("_block", "worker").orderBy("ts", "batch_id")
 
 
 def alert_sustained_lag(telemetry: DataFrame, threshold: int = 100_000,
@@ -100,9 +106,10 @@ def alert_sustained_lag(telemetry: DataFrame, threshold: int = 100_000,
     ``threshold`` and that last at least ``duration_s`` seconds."""
     b = batches(telemetry).withColumn(
         "breach", F.coalesce(F.col("backlog") > F.lit(threshold), F.lit(False)))
-    w = _per_worker()
-    runs = b.withColumn("run", F.sum((~F.col("breach")).cast("int")).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # A run is named by how many batches without a breach the worker had before.
+    reports = with_global_index(b, WORKER_ORDER, "_at").withColumns(
+        {"_back": -F.col("_at"), "run": (~F.col("breach")).cast("long")})
+    runs = running_totals(reports, "worker", "_back", ["run"])
     fired = runs.filter("breach").groupBy("worker", "run").agg(
         F.min("stage").alias("stage"), F.min("ts").alias("run_start"), F.max("ts").alias("run_end"),
         F.count(F.lit(1)).alias("batches"), F.max("backlog").alias("max_backlog"))
@@ -116,7 +123,7 @@ def alert_batch_delay(telemetry: DataFrame, factor: float = 2.0, n: int = 20) ->
     previous ``n`` batches with a latency."""
     b = batches(telemetry).filter(F.col("latency_ms").isNotNull())
     baseline = F.avg("latency_ms").over(_per_worker().rowsBetween(-n, -1))
-    return b.withColumn("baseline_ms", baseline).filter(
+    return in_blocks(b, WORKER_ORDER, before=n).withColumn("baseline_ms", baseline).filter("_own").filter(
         F.col("latency_ms") > F.lit(factor) * F.col("baseline_ms")
     ).select("batch_id", "worker", "ts", "latency_ms", "baseline_ms")
 
@@ -139,7 +146,7 @@ def alert_no_output(telemetry: DataFrame, as_of, gap_s: int = 120, stage: str =
     b = batches(telemetry).filter((F.col("stage") == stage) & (F.col("records") > 0))
     cut = F.lit(as_of).cast("timestamp")
     nxt = F.lead("ts").over(_per_worker())
-    rows = b.select("worker", F.col("ts").alias("gap_start"), nxt.alias("next_ts"))
+    rows = in_blocks(b, WORKER_ORDER, after=1).select("worker", F.col("ts").alias("gap_start"), nxt.alias("next_ts"), "_own").filter("_own")
     gaps = rows.select(
         "worker", "gap_start",
         F.coalesce("next_ts", cut).alias("gap_end"),
