@@ -22,7 +22,8 @@ def score_with_cache(cleaned: DataFrame, cache_path: str,
     one representative text per hash, and appended to the cache table at
     ``cache_path``; the comments then join the cache back on
     ``(text_hash, model_version)``.  A rerun scores only hashes it has not
-    seen.  Equal cleaned texts therefore always get equal results.
+    seen.  Equal cleaned texts therefore always get equal results.  Two runs at
+    once may both add a hash; one row of each counts.
     """
     spark = cleaned.sparkSession
     hashed = cleaned.withColumn("text_hash", hashing.text_hash("text")) \
@@ -34,7 +35,7 @@ def score_with_cache(cleaned: DataFrame, cache_path: str,
     fresh = with_scores(distinct, "text").select(
         "text_hash", F.lit(model_version).alias("model_version"), "sentiment", "toxicity", "embedding")
     fresh.write.mode("append").parquet(cache_path)
-    cache = spark.read.parquet(cache_path).filter(F.col("model_version") == model_version)
+    cache = spark.read.parquet(cache_path).filter(F.col("model_version") == model_version).dropDuplicates(["text_hash"])
     return hashed.select("comment_id", "text_hash", "model_version").join(
         cache, ["text_hash", "model_version"]).select(
         "comment_id", "text_hash", "sentiment", "toxicity", "embedding", "model_version")
