@@ -49,8 +49,7 @@ def results_to_serving(spark: SparkSession, root: str, url: str | None = None,
     ``url`` an embedded database under the shared checkpoint folder is used."""
     if url is None:
         url = f"jdbc:derby:{scratch_path(spark, 'serving')};create=true"
-    rows = jdbc.to_serving_rows(R.upsert_results(_feed(spark, root)))
-    jdbc.load_serving(rows, url, table)
+    jdbc.load_serving(_feed(spark, root), url, table)
     out = jdbc.read_serving(spark, url, table)
     return out.select("comment_id", "model_version", "sentiment", "toxicity",
                       F.col("embedding_json").cast("string").alias("embedding_json"), "processed_at")

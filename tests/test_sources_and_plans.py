@@ -93,7 +93,7 @@ def test_jdbc_scan_pushes_cursor(spark, sf001, tmp_path):
 
 def test_serving_load_is_rerun_safe(spark, sf001, tmp_path):
     url = f"jdbc:derby:{tmp_path / 'serve'};create=true"
-    rows = jdbc.to_serving_rows(R.upsert_results(R.parse_results(read_table(spark, sf001, "results_feed"))))
+    rows = R.upsert_results(R.parse_results(read_table(spark, sf001, "results_feed")))
     jdbc.load_serving(rows, url, "results")
     first = jdbc.read_serving(spark, url, "results").count()
     jdbc.load_serving(rows, url, "results")
@@ -103,14 +103,14 @@ def test_serving_load_is_rerun_safe(spark, sf001, tmp_path):
 def test_serving_load_replaces_only_with_newer_rows(spark, sf001, tmp_path):
     url = f"jdbc:derby:{tmp_path / 'serve2'};create=true"
     base = R.upsert_results(R.parse_results(read_table(spark, sf001, "results_feed")))
-    jdbc.load_serving(jdbc.to_serving_rows(base), url, "results")
+    jdbc.load_serving(base, url, "results")
     some = base.orderBy("comment_id", "model_version").limit(10)
     newer = some.withColumn("processed_at", F.col("processed_at") + F.expr("INTERVAL 1 HOUR")) \
         .withColumn("toxicity", F.lit(0.123))
     older = base.orderBy(F.col("comment_id").desc()).limit(10) \
         .withColumn("processed_at", F.col("processed_at") - F.expr("INTERVAL 1 HOUR")) \
         .withColumn("toxicity", F.lit(0.987))
-    jdbc.load_serving(jdbc.to_serving_rows(newer.unionByName(older)), url, "results")
+    jdbc.load_serving(newer.unionByName(older), url, "results")
     stored = jdbc.read_serving(spark, url, "results").select("comment_id", "model_version", "toxicity")
     assert stored.count() == base.count()
     key = ["comment_id", "model_version"]
@@ -119,3 +119,15 @@ def test_serving_load_replaces_only_with_newer_rows(spark, sf001, tmp_path):
     kept = stored.join(older.select(*key), key).join(
         base.select(*key, F.col("toxicity").alias("before")), key)
     assert kept.count() == 10 and kept.filter(~F.col("toxicity").eqNullSafe(F.col("before"))).count() == 0
+
+
+def test_serving_ties_go_to_the_greater_scores_and_long_embeddings_fit(spark, tmp_path):
+    url = f"jdbc:derby:{tmp_path / 'serve3'};create=true"
+    schema = "comment_id long, model_version string, sentiment double, toxicity double, embedding array<float>, processed_at timestamp"
+    at = dt.datetime(2026, 2, 1)
+    wide = [i / 7 for i in range(9000)]
+    for toxicity, embedding, expected in ((0.5, wide, 0.5), (0.7, wide, 0.7), (0.2, None, 0.7), (0.7, [*wide[:-1], 1e9], 0.7)):
+        jdbc.load_serving(spark.createDataFrame([(1, "v", None, toxicity, embedding, at)], schema), url, "results")
+        row = jdbc.from_serving_rows(jdbc.read_serving(spark, url, "results")).collect()
+        assert len(row) == 1 and row[0].toxicity == expected and len(row[0].embedding) == len(wide)
+    assert row[0].embedding[-1] == 1e9
