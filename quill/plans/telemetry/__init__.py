@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quill.operators import telemetry as T
-from quill.sources.tables import read_table
+from quill.session import scratch_path
+from quill.sources.tables import read_table, stream_table
+from quill.sources.versions import VersionedTables
+from quill.streaming import incidents
 
-# Evaluation time of the no-output alert.
+# Evaluation time of alerts on silence.
 NO_OUTPUT_AS_OF = "2026-03-01 00:00:00"
 
 
@@ -58,3 +64,17 @@ def alert_error_rate(spark: SparkSession, root: str) -> DataFrame:
 def alert_no_output(spark: SparkSession, root: str) -> DataFrame:
     """Extractors with no records for more than two minutes, open gaps included."""
     return T.alert_no_output(_t(spark, root), NO_OUTPUT_AS_OF, 120)
+
+
+def live_alerts(spark: SparkSession, root: str, store: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Incidents of all four kinds of alert, followed on the telemetry stream.  A
+    further run with the same ``store`` takes up where the last one ended."""
+    base = store or scratch_path(spark, "incidents")
+    tables = VersionedTables(spark, os.path.join(base, "tables"))
+    query = incidents.follow_stream(stream_table(spark, root, "telemetry", max_files_per_trigger), tables,
+                                    os.path.join(base, "checkpoint"), dt.datetime.fromisoformat(NO_OUTPUT_AS_OF))
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return incidents.current_incidents(tables).select("kind", "subject", "started_at", "ended_at", "alerts")
