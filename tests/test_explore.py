@@ -1,31 +1,37 @@
 """Embedding clusters and approximate neighbours against brute force."""
 
+import os
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from quill.operators.clean import cleaned_source_comments
 from quill.plans import explore
 from quill.sources.tables import read_table
 
 
-def test_similar_comments_against_brute_force(spark, sf001):
-    got = explore.approx_similar_comments(spark, sf001).toPandas()
-    emb = explore._embedded(spark, sf001).toPandas()
+@pytest.mark.parametrize("folder, every", [("sf0.01", 1), ("sf0.1", 20)])
+def test_similar_comments_against_brute_force(spark, data_dir, folder, every):
+    """Comments with an id divisible by ``every`` are compared with all."""
+    root = os.path.join(data_dir, folder)
+    got = explore.approx_similar_comments(spark, root).where(f"comment_id % {every} = 0").toPandas()
+    emb = explore._embedded(spark, root).toPandas()
     ids = emb["comment_id"].to_numpy()
     m = np.stack(emb["embedding"].to_numpy()).astype(np.float64)
     n = np.linalg.norm(m, axis=1)
     ids, m = ids[n > 0], m[n > 0] / n[n > 0][:, None]
-    sims = m @ m.T
-    np.fill_diagonal(sims, -1.0)
-    pos = {c: i for i, c in enumerate(ids)}
+    asked = np.flatnonzero(ids % every == 0)
+    sims = m[asked] @ m.T
+    sims[np.arange(len(asked)), asked] = -1.0
+    pos, row_of = {c: i for i, c in enumerate(ids)}, {c: i for i, c in enumerate(ids[asked])}
     assert got.groupby("comment_id").size().max() <= 5
     for r in got.itertuples():
-        exact = sims[pos[r.comment_id], pos[r.neighbor_id]]
+        exact = sims[row_of[r.comment_id], pos[r.neighbor_id]]
         assert exact >= 0.98 - 1e-9 and abs(exact - r.cosine) <= 1e-6
     groups = got.groupby("comment_id")
     with_true = good = 0
-    for i, c in enumerate(ids):
+    for i, c in enumerate(ids[asked]):
         true = np.sort(sims[i][sims[i] >= 0.98])[::-1]
         if len(true) == 0:
             continue
