@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from quill.operators import similarity
 from quill.operators.clean import cleaned_source_comments
 from quill.plans import explore
 from quill.sources.tables import read_table
@@ -44,6 +45,20 @@ def test_similar_comments_against_brute_force(spark, data_dir, folder, every):
     assert good >= 0.9 * with_true
 
 
+def test_full_reach_finds_every_neighbour_across_cells_and_tasks(spark):
+    rng = np.random.default_rng(3)
+    m = np.abs(rng.standard_normal((1500, 16))).repeat(4, axis=0) + rng.standard_normal((6000, 16)) * 0.1
+    m = (m / np.linalg.norm(m, axis=1, keepdims=True)).astype(np.float32)
+    reps = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "gid long, embedding array<float>")
+    got = similarity._neighbouring_vectors(reps, 0.98, 3, recall=1, task_rows=1000).toPandas()
+    cosines = m.astype(np.float64) @ m.T.astype(np.float64)
+    np.fill_diagonal(cosines, -1)
+    want = [np.sort(row[row >= 0.98 + 1e-6])[::-1][:3] for row in cosines]
+    found = got.sort_values("cosine", ascending=False).groupby("a")["cosine"].apply(np.array)
+    assert sum(map(len, want)) > 1000 and not got.duplicated(["a", "b"]).any()
+    assert all(np.allclose(found[i][:len(w)], w, atol=1e-6) for i, w in enumerate(want) if len(w))
+
+
 def test_kmeans_assigns_every_scored_comment(spark, sf001):
     out = explore.embedding_kmeans(spark, sf001).toPandas()
     emb = explore._embedded(spark, sf001).toPandas()
