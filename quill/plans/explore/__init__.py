@@ -10,11 +10,12 @@ from quill.operators import similarity
 from quill.operators.clean import cleaned_source_comments
 from quill.operators.score import with_scores
 from quill.session import ensure_checkpoint_dir
-from quill.sources.tables import read_table
+from quill.sources.tables import in_small_parts, read_table
 
 
 def _embedded(spark: SparkSession, root: str) -> DataFrame:
-    kept = cleaned_source_comments(read_table(spark, root, "comments")).select("comment_id", "text")
+    comments = in_small_parts(read_table(spark, root, "comments"))
+    kept = cleaned_source_comments(comments).select("comment_id", "text")
     # Embeddings feed several passes (sorts, joins, iterations); computing
     # them once and cutting the lineage keeps the UDF to a single pass.
     ensure_checkpoint_dir(spark)

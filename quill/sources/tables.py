@@ -60,6 +60,18 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+# For rows that take about a kilobyte each in memory once they are embedded.
+EMBEDDED_ROWS = 50_000
+
+
+def in_small_parts(df: DataFrame, most: int | None = None) -> DataFrame:
+    """Splits a table so that no partition has more than about ``most`` rows.
+    Splits of a scan follow its size on disk, which says little where each row
+    then becomes a vector that is kept and read many times."""
+    parts = -(-df.count() // (most or EMBEDDED_ROWS))
+    return df.repartition(parts) if parts > df.rdd.getNumPartitions() else df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Batch read of ``<root>/<name>.parquet``.  Column pruning and filter
     pushdown reach the scan through Catalyst, so callers just select."""

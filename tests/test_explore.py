@@ -9,6 +9,7 @@ import pytest
 from quill.operators import similarity
 from quill.operators.clean import cleaned_source_comments
 from quill.plans import explore
+from quill.sources import tables
 from quill.sources.tables import read_table
 
 
@@ -66,6 +67,12 @@ def test_kmeans_assigns_every_scored_comment(spark, sf001):
     assert out["cluster"].between(0, 7).all() and (out["distance"] >= 0).all()
 
 
+def test_no_partition_of_embeddings_grows_with_the_table(spark, sf001, monkeypatch):
+    monkeypatch.setattr(tables, "EMBEDDED_ROWS", 100)
+    sizes = explore._embedded(spark, sf001).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(sizes) > 2000 and max(sizes) <= 150
+
+
 def test_topic_terms_equal_plain_counts(spark, sf001):
     got = explore.comment_topic_terms(spark, sf001).toPandas()
     emb = explore._embedded(spark, sf001).toPandas()
