@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quill.operators.ordered import with_global_index
+from quill.session import scratch_path
 from quill.sources.kafka import read_kafka, write_kafka
-from quill.sources.tables import path_exists
+from quill.sources.tables import path_exists, spread
 
 TOPIC_PARTITIONS = 8  # numbers that keys are dealt to; the writing tasks follow the data
 BATCH_MESSAGES = 500_000
@@ -72,9 +73,13 @@ def in_portions(process: Callable[[DataFrame, int], None], most: int = BATCH_MES
         portions = -(-batch.count() // most)
         if portions < 2:
             return process(batch, batch_id * PORTIONS)
+        spark, folder = batch.sparkSession, scratch_path(batch.sparkSession, "portions")
         numbered = with_global_index(batch, ["timestamp", "partition", "offset"], "_at")
+        # In folders of their own, so that each portion only reads its own messages.
+        numbered.withColumn("_portion", F.floor(F.col("_at") / most)).drop("_at").write.partitionBy("_portion").parquet(folder)
         for i in range(portions):
-            process(numbered.where(F.floor(F.col("_at") / most) == i).drop("_at"), batch_id * PORTIONS + i)
+            portion = spark.read.schema(batch.schema).parquet(os.path.join(folder, f"_portion={i}"))
+            process(spread(portion), batch_id * PORTIONS + i)
 
     return run
 

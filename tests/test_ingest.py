@@ -50,6 +50,14 @@ def test_lake_is_the_same_however_batches_are_cut(spark, sf001, tmp_path, expect
         assert sizes.count() > 4
 
 
+def test_portions_of_a_batch_update_the_lake_once(spark, sf001, tmp_path, expected):
+    store = str(tmp_path / "store")
+    got = streams.raw_topic_to_lake(spark, sf001, store, most=700)
+    assert_same_rows(got.select(*SHOWN).toPandas(), expected)
+    assert read_topic(spark, os.path.join(store, "topics", "results")).select("batch_id").distinct().count() > 2
+    assert len(os.listdir(os.path.join(store, "lake", "scored"))) == 1
+
+
 def test_stop_between_writes_loses_and_doubles_nothing(spark, sf001, tmp_path, expected, monkeypatch):
     store = str(tmp_path / "store")
     publish = FileTopics.publish
