@@ -73,6 +73,24 @@ def test_no_partition_of_embeddings_grows_with_the_table(spark, sf001, monkeypat
     assert sum(sizes) > 2000 and max(sizes) <= 150
 
 
+def test_rows_of_one_row_group_do_not_stay_in_one_partition(spark, tmp_path):
+    spark.range(2000).coalesce(1).write.parquet(str(tmp_path / "t"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500b")
+    try:
+        df = spark.read.parquet(str(tmp_path / "t"))
+        assert df.rdd.getNumPartitions() > 4  # one of them has all rows
+        sizes = tables.in_small_parts(df, 500).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sum(sizes) == 2000 and max(sizes) <= 510
+
+
+def test_topic_terms_shuffle_counts_and_not_the_tokens_of_each_comment(spark, sf001):
+    plan = explore.comment_topic_terms(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and not [line for line in plan.splitlines() if "Join" in line and "comment_id" in line]
+
+
 def test_topic_terms_equal_plain_counts(spark, sf001):
     got = explore.comment_topic_terms(spark, sf001).toPandas()
     emb = explore._embedded(spark, sf001).toPandas()
